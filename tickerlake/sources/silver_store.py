@@ -48,8 +48,13 @@ def initialize(spark: SparkSession, df: DataFrame, path: str, spec: DatasetSpec)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with every stored column."""
-    return spark.read.parquet(path)
+    """The stored table with every stored column.
+
+    Upserts may add columns (schema evolution), so older partitions lack
+    them; merging the file schemas makes those rows read null instead of
+    hiding the new column.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def read_public(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
