@@ -27,7 +27,7 @@ from tickerlake.sources import silver_store
 from tickerlake.sources.lakehouse import Lakehouse
 from tickerlake.sources.sinks import write_quarantine
 
-DEFAULT_FILES_PER_TRIGGER = 8
+DEFAULT_FILES_PER_TRIGGER = 64
 
 
 def _run(spark: SparkSession, source_path: str, schema: T.StructType, spec: silver.DatasetSpec, shape,
