@@ -22,13 +22,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, idx: int) -> Column:
-    return F.regexp_extract(c, ISO_INSTANT_PATTERN, idx)
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
+
+
+def _zulu(text: Column) -> Column:
+    return F.right(text, F.lit(1)) == "Z"
+
+
+def _fraction(text: Column) -> Column:
+    """Fraction digits ('' when absent), sliced between the seconds and the offset."""
+    offset_len = F.when(_zulu(text), F.lit(1)).otherwise(F.lit(6))
+    frac_len = F.length(text) - F.lit(20) - offset_len
+    return F.when(F.substring(text, 20, 1) == ".", F.substr(text, F.lit(21), frac_len)).otherwise(F.lit(""))
 
 
 def _micros(text: Column) -> Column:
-    frac = _part(text, 7)
-    return F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("int"))
+    frac = _fraction(text)
+    return F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").try_cast("int"))
 
 
 def utc_instant(c) -> Column:
@@ -36,24 +47,22 @@ def utc_instant(c) -> Column:
 
     Null when the text is null, empty, malformed, has no offset, or names an
     impossible date or time (Feb 30, hour 24, second 60, offsets of 24 hours).
+    The text is matched against the pattern once; the fixed-width fields are
+    then sliced by position, which keeps the per-row cost to one regex match.
     """
     text = _col(c)
     ok = text.rlike(ISO_INSTANT_PATTERN)
-    year, month, day = (_part(text, i).cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_part(text, i).cast("int") for i in (4, 5, 6))
-    zulu = _part(text, 8) == "Z"
-    sign = F.when(_part(text, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = _part(text, 10).cast("int")
-    off_m = _part(text, 11).cast("int")
+    year, month, day = _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2)
+    hour, minute, second = _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)
+    offset = F.right(text, F.lit(6))
+    zulu = _zulu(text)
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h, off_m = _int(offset, 2, 2), _int(offset, 5, 2)
     offset_minutes = F.when(zulu, F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
     seconds = ((second * 1000000 + _micros(text)) / F.lit(1000000)).cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    valid = (
-        ok & (second < 60) & (year >= 1)
-        & (zulu | ((off_h < 24) & (off_m < 60)))
-    )
-    shifted = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(valid, shifted)
+    valid = ok & (second < 60) & (year >= 1) & (zulu | ((off_h < 24) & (off_m < 60)))
+    return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
 def utc_text(c) -> Column:
