@@ -56,13 +56,17 @@ def utc_instant(c) -> Column:
     hour, minute, second = _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)
     offset = F.right(text, F.lit(6))
     zulu = _zulu(text)
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h, off_m = _int(offset, 2, 2), _int(offset, 5, 2)
-    offset_minutes = F.when(zulu, F.lit(0)).otherwise(sign * (off_h * 60 + off_m))
     seconds = ((second * 1000000 + _micros(text)) / F.lit(1000000)).cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
     valid = ok & (second < 60) & (year >= 1) & (zulu | ((off_h < 24) & (off_m < 60)))
-    return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
+    return F.when(valid, F.timestamp_add("MINUTE", -_offset_minutes(text), local))
+
+
+def _offset_minutes(text: Column) -> Column:
+    offset = F.right(text, F.lit(6))
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return F.when(_zulu(text), F.lit(0)).otherwise(sign * (_int(offset, 2, 2) * 60 + _int(offset, 5, 2)))
 
 
 def utc_text(c) -> Column:
@@ -70,13 +74,13 @@ def utc_text(c) -> Column:
 
     Six fraction digits appear before the offset only when the fraction is
     non-zero.  '2026-04-21T01:00:00.12+02:00' gives
-    '2026-04-20T23:00:00.120000+00:00'.  Null when :func:`utc_instant` is null.
+    '2026-04-20T23:00:00.120000+00:00'.  Null when :func:`utc_instant` is null
+    (``concat`` propagates it, so the parse is referenced, and evaluated, once).
     """
     text = _col(c)
-    ts = utc_instant(text)
     micros = _micros(text)
     frac = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
-    return F.when(ts.isNotNull(), F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), frac, F.lit("+00:00")))
+    return F.concat(F.date_format(utc_instant(text), "yyyy-MM-dd'T'HH:mm:ss"), frac, F.lit("+00:00"))
 
 
 def utc_date(c) -> Column:

@@ -27,12 +27,15 @@ def partition_row_counts(df: DataFrame, dataset: str, business_date: str) -> Dat
 def rerun_duplicates(df: DataFrame, dataset: str) -> DataFrame:
     """Exact repeated rows per ingestion day: repeated arrival keys and surplus rows.
 
-    Rows are first grouped on every column (map-side combined), then per
-    arrival key, then per day; each step shrinks the data.
+    Rows are grouped on (ingestion_date, arrival_seq) and a 96-bit hash of the
+    whole row (two independent hashes), so the shuffle carries three narrow
+    columns instead of every column; partial aggregation collapses copies
+    before the shuffle.  Rows with equal arrival are copies by contract, so the
+    hash only separates rows that break that promise.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = copies.groupBy("ingestion_date", "arrival_seq").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    row_hash = F.struct(F.xxhash64(*df.columns).alias("a"), F.hash(*df.columns).alias("b"))
+    per_key = df.groupBy("ingestion_date", "arrival_seq").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct(row_hash).alias("_distinct")
     )
     per_day = per_key.groupBy("ingestion_date").agg(
         F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
