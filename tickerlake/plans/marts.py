@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.operators import marts
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import silver_filings, table
+from tickerlake.sources import catalog
 from tickerlake.sources.lakehouse import Lakehouse, write_table
 
 
@@ -94,8 +95,8 @@ def rebuild_gold(spark: SparkSession, lake: Lakehouse, prices: DataFrame, filing
     the intermediate and mart tables are written in full, each from the
     stored previous one so no plan is computed twice.
     """
-    marts.stage_market(prices).createOrReplaceTempView("stg_market_data")
-    marts.stage_filings(filings).createOrReplaceTempView("stg_sec_submissions")
+    catalog.materialize(spark, marts.stage_market(prices), "staged_market", catalog.VIEW)
+    catalog.materialize(spark, marts.stage_filings(filings), "staged_filings", catalog.VIEW)
     master = publish(spark, master_frame(prices, filings), lake.gold("security_master"))
     enriched = publish(spark, marts.security_enriched(master, universe), lake.gold("security_enriched"))
     summary = publish(spark, marts.coverage_summary(enriched), lake.gold("coverage_summary"))

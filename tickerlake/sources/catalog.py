@@ -28,3 +28,29 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return name
+
+
+VIEW = "view"
+TABLE = "table"
+
+
+def materialize(spark: SparkSession, df, name: str, kind: str, location: str | None = None):
+    """Publish a model: staging models as views, intermediate and mart models as rebuilt tables.
+
+    A view is recomputed on every use and costs nothing to publish; a table is
+    written in full (data and schema replaced) at ``location`` and registered
+    under ``name``.  Returns the published DataFrame.
+    """
+    if kind == VIEW:
+        df.createOrReplaceTempView(name.replace(".", "_"))
+        return df
+    if kind != TABLE:
+        raise ValueError(f"kind must be {VIEW!r} or {TABLE!r}")
+    if location is None:
+        raise ValueError("a table needs a location")
+    df.write.mode("overwrite").parquet(location)
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    register_table(spark, name, location)
+    return spark.table(name)
