@@ -80,11 +80,12 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec,
     dates = touched_partitions(staged_batch, spec)
     if not dates:
         return []
-    if exists(spark, path):
-        target = read(spark, path).where(F.col(spec.partition_column).isin(dates))
-        merged = silver.merge_upsert(target, staged_batch, spec.keys)
-    else:
-        merged = staged_batch
+    if not exists(spark, path):
+        # first load: nothing to merge, and the batch already sits in staging
+        _write_partitions(staged_batch, path, spec, "overwrite")
+        return dates
+    target = read(spark, path).where(F.col(spec.partition_column).isin(dates))
+    merged = silver.merge_upsert(target, staged_batch, spec.keys)
     merged_path = f"{staging}/merged"
     _write_partitions(merged, merged_path, spec, "overwrite")
     _write_partitions(spark.read.parquet(merged_path), path, spec, "overwrite")
