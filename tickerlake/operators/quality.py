@@ -3,7 +3,9 @@
 * not_null:        rows whose column is null ('' passes).
 * unique:          non-null values occurring in more than one row, with counts.
 * accepted_values: non-null values outside a list, with counts; booleans
-                   compare as 'true' and 'false'.
+                   compare as 'true' and 'false'.  A rule whose list is
+                   missing accepts nothing, so a misconfigured rule fails
+                   loudly instead of passing silently.
 
 ``quality_report`` applies a table of rules: for each table it runs one
 aggregate that covers every not_null and accepted_values rule at once, plus one

@@ -11,6 +11,7 @@ from tickerlake.functions import conform_cik, conform_ticker, utc_date, utc_text
 from tickerlake.operators import audits, curate, ordering, quality, quarantine, replay
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import silver_filings, table
+from tickerlake.sources.lakehouse import Lakehouse, write_table
 
 MARKET = "market_data"
 FILINGS = "sec_submissions"
@@ -108,10 +109,21 @@ def accepted_value_failures(spark: SparkSession, tables_dir: str, table_name: st
 CHECKED_TABLES = ("market_feed", "filing_feed", "security_universe", "silver_prices")
 
 
-def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every declared check applied to its stored table."""
+def quality_checks(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Every declared check applied to its stored table; the report is written.
+
+    Publishing downstream is allowed only when every check passed: the job
+    then writes a ``_CHECKS_PASSED`` marker beside the report, which
+    publishing steps require.  Returns the report as stored.
+    """
+    lake = lake or Lakehouse.for_session(spark)
     tables = {name: table(spark, tables_dir, name) for name in CHECKED_TABLES}
-    return quality.quality_report(tables, table(spark, tables_dir, "quality_rules"))
+    path = lake.gold("quality_report")
+    write_table(quality.quality_report(tables, table(spark, tables_dir, "quality_rules")), path)
+    report = spark.read.parquet(path)
+    if report.where(~F.col("passed")).limit(1).count() == 0:
+        spark.range(1).select(F.lit(True).alias("passed")).write.mode("overwrite").json(f"{path}/_CHECKS_PASSED")
+    return report
 
 
 def backfill_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -205,3 +205,25 @@ SELECT list_id, CAST(o // 5 AS INTEGER) AS chunk_no,
        'bronze/market_data/ingestion_date=' || strftime(min(list_date), '%Y-%m-%d') AS target,
        list(tk ORDER BY o) AS tickers
 FROM t GROUP BY list_id, o // 5"""
+
+
+def _long_form(table_name: str) -> str:
+    return (f"SELECT '{table_name}' AS table_name, column_name, value FROM "
+            f"(SELECT COLUMNS(*)::VARCHAR FROM {table_name}) "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))")
+
+
+QUALITY_REPORT_SQL = f"""
+WITH long AS ({' UNION ALL '.join(_long_form(t) for t in ('market_feed', 'filing_feed', 'security_universe', 'silver_prices'))}),
+joined AS (SELECT r.rule_id, r.check_name, r.accepted_values, l.value
+           FROM quality_rules r JOIN long l ON r.table_name = l.table_name AND r.column_name = l.column_name),
+nn AS (SELECT rule_id, count(*) FILTER (WHERE value IS NULL) AS failures FROM joined WHERE check_name = 'not_null' GROUP BY 1),
+un AS (SELECT rule_id, count(*) AS failures FROM (
+         SELECT rule_id, value FROM joined WHERE check_name = 'unique' AND value IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)
+       GROUP BY 1),
+av AS (SELECT rule_id, count(DISTINCT value) FILTER (WHERE value IS NOT NULL AND NOT list_contains(coalesce(accepted_values, CAST([] AS VARCHAR[])), value))
+              AS failures FROM joined WHERE check_name = 'accepted_values' GROUP BY 1),
+f AS (SELECT * FROM nn UNION ALL SELECT * FROM un UNION ALL SELECT * FROM av)
+SELECT r.rule_id, r.table_name, r.column_name, r.check_name, CAST(coalesce(f.failures, 0) AS BIGINT) AS failures,
+       coalesce(f.failures, 0) = 0 AS passed
+FROM quality_rules r LEFT JOIN f ON r.rule_id = f.rule_id"""
