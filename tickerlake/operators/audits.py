@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import conform_cik, conform_ticker, partition_label, strip_ws, utc_instant
+from tickerlake.operators import quarantine
 
 
 def partition_labels(df: DataFrame, dataset: str) -> DataFrame:
@@ -135,3 +136,33 @@ def approx_daily_symbols(market: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(F.when(sym != "", sym), rsd).alias("approx_symbols"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def fix_backlog(market: DataFrame, fixes: DataFrame, as_of: str) -> DataFrame:
+    """Quarantined market rows that no correction addresses yet, per landing day and reason.
+
+    A row is quarantined when its conformed symbol is null or empty or its
+    price_date is null; rows are counted once per arrival.  ``age_days`` is the
+    number of days from the landing day to ``as_of``.  Fixes are matched on the
+    row id, reduced to distinct ids first (an anti-join, no fan-out).
+    """
+    tagged = quarantine.tag_missing(market, quarantine.MARKET_REQUIRED, {"symbol": conform_ticker("symbol")})
+    held = tagged.where(F.col("quarantine_reason").isNotNull()).select(
+        "arrival_seq", "ingestion_date", "quarantine_reason").distinct()
+    fixed = fixes.select("arrival_seq").distinct()
+    open_rows = held.join(fixed, "arrival_seq", "left_anti")
+    return open_rows.groupBy("ingestion_date", "quarantine_reason").agg(
+        F.count(F.lit(1)).alias("open_rows")
+    ).select(
+        "ingestion_date", "quarantine_reason", "open_rows",
+        F.datediff(F.to_date(F.lit(as_of)), F.col("ingestion_date")).alias("age_days"),
+    )
+
+
+def change_counts(changes: DataFrame) -> DataFrame:
+    """Per business date, how many keys a merge inserts, updates or deletes."""
+    return changes.groupBy("price_date").agg(
+        F.count_if(F.col("_change_type") == "insert").alias("inserted"),
+        F.count_if(F.col("_change_type") == "update_postimage").alias("updated"),
+        F.count_if(F.col("_change_type") == "delete").alias("deleted"),
+    )

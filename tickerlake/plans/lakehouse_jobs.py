@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import maintenance, quarantine, silver
+from tickerlake.operators import audits, maintenance, quarantine, silver
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import table
 from tickerlake.sources import bronze, catalog, silver_store
@@ -191,3 +191,12 @@ def filings_quarantine_split(spark: SparkSession, tables_dir: str, execution_tim
     """Every filing row tagged accepted or quarantined by (cik, filing_url, filing_date, form_type)."""
     return quarantine_split(spark, table(spark, tables_dir, "filing_feed"), quarantine.FILINGS_REQUIRED,
                             _lake(spark, lake), "sec_submissions", execution_time)
+
+
+def silver_change_counts(spark: SparkSession, tables_dir: str, execution_time: str = settings.EXECUTION_TIME) -> DataFrame:
+    """Per price date, keys inserted, updated and deleted by merging the whole feed into Silver prices.
+
+    Sizes a replay before running it: dates with many updates are the ones a
+    correction replay will rewrite.
+    """
+    return audits.change_counts(silver_price_changes(spark, tables_dir, execution_time))

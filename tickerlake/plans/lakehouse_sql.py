@@ -50,3 +50,10 @@ UNION ALL SELECT unnest(bv), 'update_preimage' FROM j WHERE in_before AND in_aft
 UNION ALL SELECT unnest(av), 'update_postimage' FROM j WHERE in_before AND in_after AND bv IS DISTINCT FROM av"""
 
 UNIVERSE_LOAD_SQL = "SELECT * FROM security_universe"
+
+SILVER_CHANGE_COUNTS_SQL = f"""
+WITH changes AS ({SILVER_PRICE_CHANGES_SQL})
+SELECT price_date, count(*) FILTER (WHERE _change_type = 'insert') AS inserted,
+       count(*) FILTER (WHERE _change_type = 'update_postimage') AS updated,
+       count(*) FILTER (WHERE _change_type = 'delete') AS deleted
+FROM changes GROUP BY price_date"""

@@ -229,3 +229,8 @@ def bronze_request_manifest(spark: SparkSession, tables_dir: str, chunk_size: in
         F.concat(F.lit(BRONZE_MARKET_PREFIX), F.lit("ingestion_date="), F.date_format("list_date", "yyyy-MM-dd")).alias("target"),
         F.transform("_items", lambda x: x["t"]).alias("tickers"),
     )
+
+
+def quarantine_fix_backlog(spark: SparkSession, tables_dir: str, as_of: str = settings.BACKLOG_AS_OF) -> DataFrame:
+    """Quarantined market rows still waiting for a correction, per landing day and reason, with age."""
+    return audits.fix_backlog(table(spark, tables_dir, "market_feed"), table(spark, tables_dir, "quarantine_fixes"), as_of)

@@ -227,3 +227,14 @@ f AS (SELECT * FROM nn UNION ALL SELECT * FROM un UNION ALL SELECT * FROM av)
 SELECT r.rule_id, r.table_name, r.column_name, r.check_name, CAST(coalesce(f.failures, 0) AS BIGINT) AS failures,
        coalesce(f.failures, 0) = 0 AS passed
 FROM quality_rules r LEFT JOIN f ON r.rule_id = f.rule_id"""
+
+QUARANTINE_FIX_BACKLOG_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT arrival_seq, ingestion_date,
+         'missing:' || concat_ws(',', CASE WHEN {ticker('symbol')} IS NULL OR {ticker('symbol')} = '' THEN 'symbol' END,
+                                      CASE WHEN price_date IS NULL THEN 'price_date' END) AS quarantine_reason
+  FROM market_feed WHERE {ticker('symbol')} IS NULL OR {ticker('symbol')} = '' OR price_date IS NULL)
+SELECT ingestion_date, quarantine_reason, count(*) AS open_rows,
+       CAST(DATE '2026-05-02' - ingestion_date AS INTEGER) AS age_days
+FROM held WHERE arrival_seq NOT IN (SELECT arrival_seq FROM quarantine_fixes WHERE arrival_seq IS NOT NULL)
+GROUP BY ingestion_date, quarantine_reason"""

@@ -21,3 +21,5 @@ STALE_AS_OF = "2026-03-11"
 STALE_DAYS = 3
 # Target rows per file when compacting Silver.
 ROWS_PER_FILE = 1000
+# As-of date of the quarantine backlog report (the run after the feed's last day).
+BACKLOG_AS_OF = "2026-05-02"
