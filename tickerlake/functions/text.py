@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 # ``str.strip()`` removes: tab, line feed, vertical tab, form feed, carriage
 # return, the four information separators U+001C..U+001F, space, U+0085, U+00A0,
 # U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class (Java and RE2 syntax).
 WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 
 CIK_WIDTH = 10
 
@@ -25,8 +30,11 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, NBSP, ...)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space of any kind (tabs, NBSP, ...).
+
+    ``btrim`` with an explicit character set: no regular expression per row.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def conform_ticker(c) -> Column:
