@@ -31,7 +31,7 @@ def rerun_duplicates(df: DataFrame, dataset: str) -> DataFrame:
     Rows are grouped on (ingestion_date, arrival_seq) and a 96-bit hash of the
     whole row (two independent hashes), so the shuffle carries three narrow
     columns instead of every column; partial aggregation collapses copies
-    before the shuffle.  Rows with equal arrival are copies by contract, so the
+    before the shuffle.  Rows with equal arrival are copies by the feed's guarantee, so the
     hash only separates rows that break that promise.
     """
     row_hash = F.struct(F.xxhash64(*df.columns).alias("a"), F.hash(*df.columns).alias("b"))

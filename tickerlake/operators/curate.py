@@ -1,4 +1,4 @@
-"""Curation with the original per-batch rules of the extract jobs.
+"""Curation with the simple one-batch rules of the extract jobs.
 
 These are the simple one-batch rules: conform the key, then keep the first row
 per key in arrival order.  The Silver upsert (``operators.silver``) uses the

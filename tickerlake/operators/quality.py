@@ -92,7 +92,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFra
     """One row per rule: (rule_id, table_name, column_name, check_name, failures, passed).
 
     The rule list is configuration, a short fixed list, so it is read once on
-    the driver to build the plan; every count runs distributed on the tables.
+    the Spark driver to build the plan; every count runs distributed on the tables.
     """
     rule_rows = [r.asDict() for r in rules.collect()]
     unknown = sorted({r["check_name"] for r in rule_rows} - {NOT_NULL, UNIQUE, ACCEPTED_VALUES})

@@ -1,7 +1,7 @@
 """Read-only jobs: conforming lookups, quarantine reports, checks, audits and replay plans.
 
 Each job takes a Spark session and the folder holding the stored tables, and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame; nothing is collected to the Spark driver.
 """
 
 from pyspark.sql import DataFrame, SparkSession
