@@ -1,10 +1,11 @@
 """Silver tables on plain Parquet: keyed, partitioned by business date, upserted by partition.
 
 Both merge keys contain the business date (``price_date`` or ``filing_date``),
-so a key never changes partition.  An upsert therefore reads only the
-partitions its batch touches, merges them, writes the result to a staging
-copy, and then overwrites exactly those partitions (dynamic partition
-overwrite).  Partitions the batch does not touch are never rewritten.  The
+so a key never changes partition.  An upsert therefore stages its batch,
+reads only the partitions the batch touches, merges them, and overwrites
+exactly those partitions with dynamic partition overwrite, which stages the
+new files and replaces each partition at job commit.  Partitions the batch
+does not touch are never rewritten.  The
 scheme assumes a single writer per table, and is not atomic across
 partitions; a failed upsert is recovered by replaying its window.
 """
@@ -86,9 +87,11 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec,
         return dates
     target = read(spark, path).where(F.col(spec.partition_column).isin(dates))
     merged = silver.merge_upsert(target, staged_batch, spec.keys)
-    merged_path = f"{staging}/merged"
-    _write_partitions(merged, merged_path, spec, "overwrite")
-    _write_partitions(spark.read.parquet(merged_path), path, spec, "overwrite")
+    # Dynamic partition overwrite writes every task's output to the job's own
+    # staging folder and swaps in whole partitions only at job commit, after
+    # all reads of the old files have finished; a failed or retried task
+    # leaves the table untouched.
+    _write_partitions(merged, path, spec, "overwrite")
     return dates
 
 
