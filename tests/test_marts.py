@@ -75,3 +75,30 @@ def test_daily_coverage_uses_first_filing_date(spark):
     assert (19, "NA", "market_only", 1) in got       # AAPL before its first filing
     assert (20, "NA", "market_and_sec", 1) in got    # AAPL from its filing date on
     assert (20, "NA", "market_only", 2) in got       # MSFT files only later; NVDA never files
+
+
+def test_seed_parity_single_summary_row(spark):
+    # three made-up seed rows per table, typed as the seed loader types them
+    market = spark.createDataFrame([
+        ("AAPL", 189.32, 51234000, "market_api", dt.datetime(2026, 4, 20, 21, 0)),
+        ("MSFT", 412.15, 28420000, "market_api", dt.datetime(2026, 4, 20, 21, 0)),
+        ("NVDA", 1024.44, 39870000, "market_api", dt.datetime(2026, 4, 20, 21, 0)),
+    ], "symbol string, close_price double, trade_volume bigint, source_system string, extracted_at timestamp_ntz")
+    filings = spark.createDataFrame([
+        ("0000320193", "AAPL", "https://filings.example/aapl", "sec_submissions", dt.datetime(2026, 4, 20, 20, 15)),
+        ("0000789019", "MSFT", "https://filings.example/msft", "sec_submissions", dt.datetime(2026, 4, 20, 20, 18)),
+        ("0001045810", "NVDA", "https://filings.example/nvda", "sec_submissions", dt.datetime(2026, 4, 20, 20, 20)),
+    ], "cik string, ticker string, filing_url string, source_system string, extracted_at timestamp_ntz")
+    cols = ("ticker string, company_name string, sector string, is_active boolean, primary_exchange string, "
+            "asset_class string, country_code string, currency_code string, listing_status string, "
+            "security_type string, issuer_category string, region string, industry_group string")
+    universe = spark.createDataFrame([
+        (t, t + " Inc", "Information Technology", True, "NASDAQ", "Equity", "US", "USD", "listed", "Common Stock",
+         "Operating Company", "North America", g)
+        for t, g in (("AAPL", "Technology Hardware"), ("MSFT", "Software"), ("NVDA", "Semiconductors"))
+    ], cols)
+    latest = marts.latest_filing(marts.stage_filings(filings))
+    master = marts.security_master(marts.security_snapshot(market, latest))
+    summary = [tuple(r) for r in marts.coverage_summary(marts.security_enriched(master, universe)).collect()]
+    assert summary == [("Information Technology", "North America", "market_and_sec", 3, 119524000, 541.97,
+                        dt.datetime(2026, 4, 20, 21, 0))]

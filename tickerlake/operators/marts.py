@@ -15,6 +15,7 @@ falls back to a sort-merge join when it is not.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.functions import utc_instant
 from tickerlake.operators.dedup import keep_first
@@ -30,6 +31,20 @@ UNIVERSE_ATTRIBUTES = [
 EXACT_SUM_TYPE = "decimal(30,10)"
 
 
+def utc_timestamp(df: DataFrame, name: str) -> Column:
+    """A column as a zoneless UTC timestamp: ISO text is parsed, timestamps pass through.
+
+    Silver stores extraction times as canonical UTC text; reference seeds and
+    staged tables already hold zoneless timestamps.
+    """
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.StringType):
+        return utc_instant(name)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.col(name)
+    raise TypeError(f"{name} must be ISO text or TIMESTAMP_NTZ, not {dtype.simpleString()}")
+
+
 def stage_market(silver_prices: DataFrame) -> DataFrame:
     """Five typed columns; ``extracted_at`` as a zoneless UTC timestamp."""
     return silver_prices.select(
@@ -37,7 +52,7 @@ def stage_market(silver_prices: DataFrame) -> DataFrame:
         F.col("close_price").cast("double").alias("close_price"),
         F.col("trade_volume").cast("bigint").alias("trade_volume"),
         "source_system",
-        utc_instant("extracted_at").alias("extracted_at"),
+        utc_timestamp(silver_prices, "extracted_at").alias("extracted_at"),
     )
 
 
@@ -45,7 +60,7 @@ def stage_filings(silver_filings: DataFrame) -> DataFrame:
     """cik, ticker, filing_url, source_system and ``extracted_at`` as a UTC timestamp."""
     return silver_filings.select(
         "cik", "ticker", "filing_url", "source_system",
-        utc_instant("extracted_at").alias("extracted_at"),
+        utc_timestamp(silver_filings, "extracted_at").alias("extracted_at"),
     )
 
 
@@ -68,7 +83,7 @@ def security_snapshot(latest_prices: DataFrame, latest_filings: DataFrame) -> Da
         F.col("symbol").alias("ticker"),
         F.col("close_price").cast("double").alias("close_price"),
         F.col("trade_volume").cast("bigint").alias("trade_volume"),
-        utc_instant("extracted_at").alias("market_extracted_at"),
+        utc_timestamp(latest_prices, "extracted_at").alias("market_extracted_at"),
     )
     filings = latest_filings.where(F.col("ticker").isNotNull())
     return market.join(filings, "ticker", "left").select(
