@@ -53,3 +53,17 @@ def test_checks_and_report(spark):
     assert report == {1: (2, False), 2: (1, False), 3: (2, False), 4: (1, False), 5: (0, True)}
     with pytest.raises(quality.QualityGateError):
         quality.require_passed(quality.quality_report({"t1": df}, rules))
+
+
+def test_chunk_rows_examples(spark):
+    df = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "E")], "pos int, v string")
+    chunks = {}
+    for r in ordering.chunk_rows(df.where("pos <= 4"), 2, "pos", "v").collect():
+        chunks.setdefault(r["chunk_no"], []).append((r["pos"], r["v"]))
+    assert ["".join(v for _, v in sorted(c)) for _, c in sorted(chunks.items())] == ["AB", "CD"]
+    chunks = {}
+    for r in ordering.chunk_rows(df.where("pos <= 3"), 2, "pos", "v").collect():
+        chunks.setdefault(r["chunk_no"], []).append(r["v"])
+    assert sorted("".join(sorted(c)) for c in chunks.values()) == ["AB", "C"]
+    with pytest.raises(ValueError):
+        ordering.chunk_rows(df, 0, "pos", "v")

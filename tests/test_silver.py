@@ -107,3 +107,25 @@ def test_change_feed_law(spark):
     added = feed.where(F.col("_change_type").isin("insert", "update_postimage")).select(*cols)
     rebuilt = before.exceptAll(removed).unionByName(added)
     assert sorted(map(tuple, rebuilt.collect()), key=repr) == sorted(map(tuple, after.collect()), key=repr)
+
+
+def test_dedup_first_keys_are_stripped_and_case_sensitive(spark):
+    from tickerlake.operators.dedup import dedup_first
+
+    df = spark.createDataFrame([(1, " A"), (2, "A"), (3, "a"), (4, None), (5, "  "), (6, "AAPL"), (7, ""), (8, "AAPL"),
+                                (9, "MSFT")], "seq int, k string")
+    got = sorted((r["seq"], r["k"]) for r in dedup_first(df, "k", [F.col("seq")]).collect())
+    assert got == [(1, " A"), (3, "a"), (6, "AAPL"), (9, "MSFT")]
+
+
+def test_merge_rejects_null_or_repeated_batch_keys(spark):
+    import pytest
+
+    target = _target(spark)
+    dup = market_rows(spark, [m(1, 20, "ZZ", price=1.0), m(2, 21, "ZZ", price=2.0)])
+    batch, _ = silver.market_batch(dup, E)
+    with pytest.raises(Exception):
+        silver.merge_upsert(target, batch.unionByName(batch), silver.MARKET_KEYS).collect()
+    nulls = batch.withColumn("price_date", F.lit(None).cast("date"))
+    with pytest.raises(Exception):
+        silver.merge_upsert(target, nulls, silver.MARKET_KEYS).collect()

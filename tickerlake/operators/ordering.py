@@ -41,6 +41,22 @@ def chunk_number(ordinal: Column, size: int) -> Column:
     return F.floor(ordinal / F.lit(size)).cast("int")
 
 
+def chunk_rows(df: DataFrame, size: int, order_col: str, tie_col: str, partition_by: Sequence[str] = (),
+               bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Number consecutive rows (by order_col, tie_col) into chunks of ``size``; adds ``chunk_no``.
+
+    Chunks are 0-based per ``partition_by`` group and the last one may be
+    short.  ``size <= 0`` raises ``ValueError``.
+    """
+    if size <= 0:
+        raise ValueError("size must be positive")
+    groups = list(partition_by)
+    base = df if groups else df.withColumn("_all", F.lit(0))
+    numbered = group_ordinal(base, groups or ["_all"], order_col, tie_col, bucket_width)
+    out = numbered.withColumn("chunk_no", chunk_number(F.col("_ordinal"), size)).drop("_ordinal")
+    return out if groups else out.drop("_all")
+
+
 def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Pair rows of two sides on (keys, position); fail on any unmatched or repeated position.
 

@@ -9,7 +9,7 @@ from a newer run, inserts new keys and never deletes.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import conform_cik_or_null, conform_ticker, strip_ws, utc_text
@@ -148,7 +148,18 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     target, batch = align_schemas(target, batch)
     columns = target.columns
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in columns], F.lit(True).alias("_t"))
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns], F.lit(True).alias("_b"))
+    # A null or repeated batch key would make the result depend on row order and
+    # break idempotence, so it fails the job.  The count runs over the join's own
+    # partitioning on the keys, so it adds no shuffle.
+    b_keys = [f"b_{k}" for k in keys]
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*b_keys))
+    null_key = F.lit(False)
+    for k in b_keys:
+        null_key = null_key | F.col(k).isNull()
+    guard = F.when(null_key, F.raise_error(F.lit("batch has a null merge key")).cast("boolean")).when(
+        per_key > 1, F.raise_error(F.lit("batch repeats a merge key; deduplicate it first")).cast("boolean")
+    ).otherwise(F.lit(True))
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in columns]).withColumn("_b", guard)
     cond = None
     for k in keys:
         term = F.col(f"t_{k}") == F.col(f"b_{k}")
