@@ -72,13 +72,14 @@ def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFra
         F.coalesce(F.col("price"), F.col("close_price")).alias("close_price"),
         F.coalesce(F.col("volume"), F.col("trade_volume")).alias("trade_volume"),
         F.coalesce(F.col("source_system"), F.lit(MARKET_SOURCE)).alias("source_system"),
-        utc_text("extracted_at").alias("extracted_at"),
+        F.col("extracted_at"),
         execution_text(execution_time).alias("processing_timestamp"),
         F.col("batch_seq"),
         venue.alias("venue"),
         F.col("arrival_seq"),
     )
-    return latest_version(shaped, MARKET_KEYS), rejected
+    # Times are converted after deduplication, so only surviving rows are parsed.
+    return latest_version(shaped, MARKET_KEYS).withColumn("extracted_at", utc_text("extracted_at")), rejected
 
 
 def filings_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFrame]:
@@ -106,12 +107,13 @@ def filings_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFr
         F.col("_form").alias("form_type"),
         F.col("filing_date"),
         F.coalesce(F.col("source_system"), F.lit(FILINGS_SOURCE)).alias("source_system"),
-        utc_text("extracted_at").alias("extracted_at"),
+        F.col("extracted_at"),
         execution_text(execution_time).alias("processing_timestamp"),
         F.col("batch_seq"),
         F.col("arrival_seq"),
     )
-    return latest_version(shaped, FILINGS_KEYS), rejected.drop("_cik", "_form")
+    deduped = latest_version(shaped, FILINGS_KEYS).withColumn("extracted_at", utc_text("extracted_at"))
+    return deduped, rejected.drop("_cik", "_form")
 
 
 def align_schemas(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
