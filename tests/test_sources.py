@@ -60,3 +60,17 @@ def test_model_rules_run_on_marts(spark):
     report = quality.quality_report({"security_master": master}, rules.where("table_name = 'security_master'"))
     failed = {(r["column_name"], r["check_name"]): r["failures"] for r in report.collect() if not r["passed"]}
     assert failed == {("ticker", "unique"): 1, ("close_price", "not_null"): 1, ("coverage_status", "accepted_values"): 1}
+
+
+def test_request_documents(spark):
+    from tickerlake.operators import requests
+
+    lists = spark.createDataFrame([
+        (1, 7, D(2026, 4, 6), "ticker", 0, " brk.b"), (2, 7, D(2026, 4, 6), "ticker", 1, "aapl"),
+        (3, 7, D(2026, 4, 6), "ticker", 2, None), (4, 7, D(2026, 4, 6), "cik", 0, "320193"),
+    ], "entry_id bigint, list_id bigint, list_date date, side string, position int, value string")
+    docs = sorted(tuple(r) for r in requests.render_documents(requests.request_chunks(lists, 2)).collect())
+    assert docs == [
+        (7, 0, '{"target":"bronze/market_data/ingestion_date=2026-04-06","records":["BRK-B","AAPL"]}'),
+        (7, 1, '{"target":"bronze/market_data/ingestion_date=2026-04-06","records":[null]}'),
+    ]

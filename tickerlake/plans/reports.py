@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import conform_cik, conform_ticker, utc_date, utc_text
-from tickerlake.operators import audits, curate, ordering, quality, quarantine, replay
+from tickerlake.operators import audits, curate, ordering, quality, quarantine, replay, requests
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import silver_filings, table
 from tickerlake.sources.lakehouse import Lakehouse, write_table
 
 MARKET = "market_data"
 FILINGS = "sec_submissions"
-BRONZE_MARKET_PREFIX = "bronze/market_data/"
 
 
 def _distinct_raw(frames: list) -> DataFrame:
@@ -209,26 +208,8 @@ def watchlist_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_request_manifest(spark: SparkSession, tables_dir: str, chunk_size: int = settings.REQUEST_CHUNK_SIZE) -> DataFrame:
-    """Each watch list's conformed tickers cut into ordered chunks with their Bronze target.
-
-    The ordinal inside a list comes from :func:`ordering.group_ordinal`, so a
-    very long list is numbered by many tasks; each chunk's array holds at most
-    ``chunk_size`` tickers and is assembled in position order.
-    """
-    if chunk_size <= 0:
-        raise ValueError("chunk size must be positive")
-    tickers = table(spark, tables_dir, "tracked_lists").where(F.col("side") == "ticker")
-    numbered = ordering.group_ordinal(tickers, ["list_id"], "position", "entry_id")
-    chunked = numbered.withColumn("chunk_no", ordering.chunk_number(F.col("_ordinal"), chunk_size))
-    grouped = chunked.groupBy("list_id", "chunk_no").agg(
-        F.first("list_date").alias("list_date"),
-        F.sort_array(F.collect_list(F.struct("_ordinal", conform_ticker("value").alias("t")))).alias("_items"),
-    )
-    return grouped.select(
-        "list_id", "chunk_no",
-        F.concat(F.lit(BRONZE_MARKET_PREFIX), F.lit("ingestion_date="), F.date_format("list_date", "yyyy-MM-dd")).alias("target"),
-        F.transform("_items", lambda x: x["t"]).alias("tickers"),
-    )
+    """Each watch list's conformed tickers cut into ordered chunks with their Bronze target."""
+    return requests.request_chunks(table(spark, tables_dir, "tracked_lists"), chunk_size)
 
 
 def quarantine_fix_backlog(spark: SparkSession, tables_dir: str, as_of: str = settings.BACKLOG_AS_OF) -> DataFrame:
