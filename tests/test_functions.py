@@ -102,3 +102,11 @@ def test_utc_instant_is_session_zone_independent(spark):
 def test_partition_label(spark):
     df = spark.createDataFrame([(dt.date(2026, 4, 21),)], "d date")
     assert df.select(partition_label("d")).first()[0] == "ingestion_date=2026-04-21"
+
+
+def test_render_utc_round_trips_utc_text(spark):
+    from tickerlake.functions import render_utc
+
+    df = spark.createDataFrame([("2026-04-21T01:00:00.12+02:00",), ("2026-04-21T13:15:00Z",)], "v string")
+    rows = df.select(utc_text("v").alias("t"), render_utc(utc_instant("v")).alias("r")).collect()
+    assert all(r["t"] == r["r"] for r in rows)

@@ -83,15 +83,3 @@ TABLES = {
     "tracked_lists": TRACKED_LISTS,
     "quality_rules": QUALITY_RULES,
 }
-
-# Silver tables as stored.  ``arrival_seq`` is kept beside ``batch_seq`` so that
-# an upsert split over several micro-batches picks the same survivor as one
-# upsert over the whole input (lowest arrival wins inside one run).
-SILVER_MARKET_COLUMNS = [
-    "symbol", "price_date", "close_price", "trade_volume", "source_system",
-    "extracted_at", "processing_timestamp", "batch_seq", "venue",
-]
-SILVER_FILINGS_COLUMNS = [
-    "cik", "ticker", "filing_url", "form_type", "filing_date", "source_system",
-    "extracted_at", "processing_timestamp", "batch_seq",
-]

@@ -76,17 +76,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def replace_via_staging(spark: SparkSession, df: DataFrame, path: str, staging: str,
-                        partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a staging copy first, then replace ``path`` from that copy.
-
-    Overwriting a Parquet folder that the plan is still reading would empty
-    it; the staging copy cuts that dependency and leaves the old table intact
-    if the first write fails.  Returns the new table as read back.
-    """
-    write_table(df, staging, partition_by)
-    staged = spark.read.parquet(staging)
-    write_table(staged, path, partition_by)
-    return spark.read.parquet(path)
