@@ -65,8 +65,8 @@ def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str], pos
     columns carry a ``raise_error`` guard: evaluating any row of a bad input
     fails the job instead of returning partial pairs.
     """
-    lk = left.groupBy(*keys, position).agg(F.count(F.lit(1)).alias("_ln"), F.first("value").alias("_lv"))
-    rk = right.groupBy(*keys, position).agg(F.count(F.lit(1)).alias("_rn"), F.first("value").alias("_rv"))
+    lk = left.groupBy(*keys, position).agg(F.count(F.lit(1)).alias("_ln"), F.min("value").alias("_lv"))
+    rk = right.groupBy(*keys, position).agg(F.count(F.lit(1)).alias("_rn"), F.min("value").alias("_rv"))
     j = lk.join(rk, [*keys, position], "full_outer")
     bad = F.col("_ln").isNull() | F.col("_rn").isNull() | (F.col("_ln") > 1) | (F.col("_rn") > 1)
     guard = F.raise_error(F.concat(

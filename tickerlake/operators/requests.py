@@ -24,7 +24,7 @@ def request_chunks(lists: DataFrame, chunk_size: int) -> DataFrame:
     numbered = ordering.group_ordinal(tickers, ["list_id"], "position", "entry_id")
     chunked = numbered.withColumn("chunk_no", ordering.chunk_number(F.col("_ordinal"), chunk_size))
     grouped = chunked.groupBy("list_id", "chunk_no").agg(
-        F.first("list_date").alias("list_date"),
+        F.min("list_date").alias("list_date"),
         F.sort_array(F.collect_list(F.struct("_ordinal", conform_ticker("value").alias("t")))).alias("_items"),
     )
     return grouped.select(
