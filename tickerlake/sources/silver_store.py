@@ -58,6 +58,20 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, spec: DatasetSpec, values: list) -> DataFrame | None:
+    """The stored rows of the given business dates, or None when none of them is stored.
+
+    Only those partition folders are read, and their file schemas alone are
+    merged; listing the table names the folders without opening any file.
+    """
+    marker = f"/{spec.partition_column}="
+    present = {f.split(marker, 1)[1].split("/", 1)[0] for f in spark.read.parquet(path).inputFiles() if marker in f}
+    folders = [f"{path.rstrip('/')}{marker}{v.isoformat()}" for v in values if v.isoformat() in present]
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*folders)
+
+
 def read_public(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
     """The stored table's published columns."""
     return silver.public_columns(read(spark, path), spec)
@@ -85,7 +99,11 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec,
         # first load: nothing to merge, and the batch already sits in staging
         _write_partitions(staged_batch, path, spec, "overwrite")
         return dates
-    target = read(spark, path).where(F.col(spec.partition_column).isin(dates))
+    target = read_partitions(spark, path, spec, dates)
+    if target is None:
+        # only new business dates: nothing stored to merge with
+        _write_partitions(staged_batch, path, spec, "overwrite")
+        return dates
     merged = silver.merge_upsert(target, staged_batch, spec.keys)
     # Dynamic partition overwrite writes every task's output to the job's own
     # staging folder and swaps in whole partitions only at job commit, after
