@@ -166,3 +166,24 @@ def change_counts(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("_change_type") == "update_postimage").alias("updated"),
         F.count_if(F.col("_change_type") == "delete").alias("deleted"),
     )
+
+
+def venue_adoption(market: DataFrame) -> DataFrame:
+    """Per ingestion day: rows, rows carrying a venue, and distinct venues.
+
+    Tracks a producer's rollout of a new field (schema evolution in Silver).
+    """
+    return market.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("venue").alias("rows_with_venue"),
+        F.count_distinct("venue").alias("distinct_venues"),
+    )
+
+
+def filing_form_mix(silver_filings: DataFrame) -> DataFrame:
+    """Curated filings per filing month and form type, with distinct filers."""
+    month = F.trunc(F.col("filing_date"), "month")
+    return silver_filings.groupBy(month.alias("filing_month"), "form_type").agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.count_distinct("cik").alias("filers"),
+    )

@@ -215,3 +215,13 @@ def bronze_request_manifest(spark: SparkSession, tables_dir: str, chunk_size: in
 def quarantine_fix_backlog(spark: SparkSession, tables_dir: str, as_of: str = settings.BACKLOG_AS_OF) -> DataFrame:
     """Quarantined market rows still waiting for a correction, per landing day and reason, with age."""
     return audits.fix_backlog(table(spark, tables_dir, "market_feed"), table(spark, tables_dir, "quarantine_fixes"), as_of)
+
+
+def venue_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, rows with a venue and distinct venues per ingestion day of the market feed."""
+    return audits.venue_adoption(table(spark, tables_dir, "market_feed"))
+
+
+def filing_form_mix(spark: SparkSession, tables_dir: str, execution_time: str = settings.EXECUTION_TIME) -> DataFrame:
+    """Curated filings and distinct filers per filing month and form type."""
+    return audits.filing_form_mix(silver_filings(spark, tables_dir, execution_time))

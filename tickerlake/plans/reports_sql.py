@@ -238,3 +238,13 @@ SELECT ingestion_date, quarantine_reason, count(*) AS open_rows,
        CAST(DATE '2026-05-02' - ingestion_date AS INTEGER) AS age_days
 FROM held WHERE arrival_seq NOT IN (SELECT arrival_seq FROM quarantine_fixes WHERE arrival_seq IS NOT NULL)
 GROUP BY ingestion_date, quarantine_reason"""
+
+VENUE_ADOPTION_SQL = """
+SELECT ingestion_date, count(*) AS rows, count(venue) AS rows_with_venue, count(DISTINCT venue) AS distinct_venues
+FROM market_feed GROUP BY ingestion_date"""
+
+FILING_FORM_MIX_SQL = f"""
+WITH {silver_filings_ctes()}
+SELECT CAST(date_trunc('month', filing_date) AS DATE) AS filing_month, form_type, count(*) AS filings,
+       count(DISTINCT cik) AS filers
+FROM silver_filings GROUP BY 1, 2"""
