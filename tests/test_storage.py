@@ -105,3 +105,16 @@ def test_streaming_equals_one_batch_upsert(spark, scratch):
     assert sorted(map(tuple, again.collect()), key=repr) == expected
     quarantined = spark.read.json(lake.quarantine("market_data"))
     assert quarantined.count() == 1
+
+
+def test_register_silver_tables_counts_match_sources(spark, tables_dir, scratch):
+    from tickerlake.plans import lakehouse_jobs
+    from tickerlake.plans.inputs import table
+
+    lake = Lakehouse(f"{scratch}/lake")
+    out = {r["table_name"].split(".")[-1]: (r["row_count"], r["partitions"])
+           for r in lakehouse_jobs.register_silver_tables(spark, tables_dir, lake=lake).collect()}
+    feed = table(spark, tables_dir, "market_feed")
+    prices = table(spark, tables_dir, "silver_prices")
+    assert out["market_data"] == (feed.count(), feed.select("ingestion_date").distinct().count())
+    assert out["silver_prices"] == (prices.count(), prices.select("price_date").distinct().count())
