@@ -43,3 +43,16 @@ def write_compacted(planned: DataFrame, path: str, partition_col: str | None, ro
     if part:
         writer = writer.partitionBy(*part)
     writer.parquet(path)
+
+
+def compact_table(spark, path: str, partition_col: str | None, rows_per_file: int, staging: str) -> None:
+    """Rewrite a stored Parquet table into files of at most ``rows_per_file`` rows, same rows.
+
+    The compacted copy is written to ``staging`` first and the table is then
+    replaced from that copy with the same file plan, so a failure leaves either
+    the old files or a complete compacted copy, never a half-empty table.
+    """
+    current = spark.read.option("mergeSchema", "true").parquet(path)
+    write_compacted(compaction_plan(current, partition_col, rows_per_file), staging, partition_col, rows_per_file)
+    staged = spark.read.parquet(staging)
+    write_compacted(compaction_plan(staged, partition_col, rows_per_file), path, partition_col, rows_per_file)

@@ -120,13 +120,7 @@ def compact_silver_prices(spark: SparkSession, tables_dir: str, rows_per_file: i
     lake = _lake(spark, lake)
     path = lake.silver(SILVER_PRICES)
     write_table(table(spark, tables_dir, "silver_prices"), path, ["price_date"])
-    current = spark.read.parquet(path)
-    staging = lake.staging("compact")
-    maintenance.write_compacted(maintenance.compaction_plan(current, "price_date", rows_per_file),
-                                staging, "price_date", rows_per_file)
-    staged = spark.read.parquet(staging)
-    maintenance.write_compacted(maintenance.compaction_plan(staged, "price_date", rows_per_file),
-                                path, "price_date", rows_per_file)
+    maintenance.compact_table(spark, path, "price_date", rows_per_file, lake.staging("compact"))
     return spark.read.schema(schemas.SILVER_PRICES).parquet(path).select(*schemas.SILVER_PRICES.fieldNames())
 
 
