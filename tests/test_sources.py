@@ -74,3 +74,13 @@ def test_request_documents(spark):
         (7, 0, '{"target":"bronze/market_data/ingestion_date=2026-04-06","records":["BRK-B","AAPL"]}'),
         (7, 1, '{"target":"bronze/market_data/ingestion_date=2026-04-06","records":[null]}'),
     ]
+
+
+def test_register_table_rejects_a_second_location(spark, scratch):
+    df = spark.createDataFrame([(1,)], "k int")
+    df.write.parquet(f"{scratch}/a")
+    df.write.parquet(f"{scratch}/b")
+    catalog.register_table(spark, "tl_loc.t", f"{scratch}/a")
+    catalog.register_table(spark, "tl_loc.t", f"{scratch}/a")
+    with pytest.raises(ValueError):
+        catalog.register_table(spark, "tl_loc.t", f"{scratch}/b")

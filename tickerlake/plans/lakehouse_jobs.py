@@ -5,6 +5,8 @@ none is given a fresh one is created under the session's checkpoint folder,
 so concurrent or repeated runs never share files.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,8 @@ def bronze_window_scan(spark: SparkSession, tables_dir: str, start: str = settin
 
 
 def _suffix(lake: Lakehouse) -> str:
-    return lake.root.rstrip("/").rsplit("/", 1)[-1][:12]
+    """Catalog suffix unique to one lakehouse root (a hash of its full path)."""
+    return hashlib.sha1(lake.root.rstrip("/").encode()).hexdigest()[:12]
 
 
 def upsert_market_window(spark: SparkSession, lake: Lakehouse, feed: DataFrame, start, end,

@@ -11,12 +11,30 @@ def _quote(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _same_path(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return p.rstrip("/")
+    return norm(a) == norm(b)
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a registered table, from its catalog description."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                    partitioned: bool = False) -> str:
     """Expose stored data as a catalog table; registering again changes nothing.
 
     The table is created only if absent, over the existing files (schema and
-    partition columns are discovered from them).  For a partitioned table the
+    partition columns are discovered from them); a name already registered at
+    another location is an error rather than a silent no-op.  For a partitioned table the
     partitions present on storage are then discovered, so a newly registered
     table does not read as empty.
     """
@@ -24,7 +42,14 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         raise ValueError(f"not a table name: {name!r}")
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION {_quote(location)}")
+    if spark.catalog.tableExists(name):
+        current = table_location(spark, name)
+        if current is not None and _same_path(current, location):
+            if partitioned:
+                spark.catalog.recoverPartitions(name)
+            return name
+        raise ValueError(f"{name} is already registered at {current}, not {location}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION {_quote(location)}")
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return name
