@@ -118,3 +118,13 @@ def test_register_silver_tables_counts_match_sources(spark, tables_dir, scratch)
     prices = table(spark, tables_dir, "silver_prices")
     assert out["market_data"] == (feed.count(), feed.select("ingestion_date").distinct().count())
     assert out["silver_prices"] == (prices.count(), prices.select("price_date").distinct().count())
+
+
+def test_initialize_refuses_to_overwrite_its_own_source(spark, scratch):
+    import pytest
+
+    path = f"{scratch}/silver"
+    silver_store.initialize(spark, _initial(spark), path, silver.MARKET)
+    with pytest.raises(ValueError):
+        silver_store.initialize(spark, silver_store.read(spark, path), path, silver.MARKET)
+    assert silver_store.read(spark, path).count() == 3

@@ -41,8 +41,22 @@ def _write_partitions(df: DataFrame, path: str, spec: DatasetSpec, mode: str) ->
     writer.parquet(path)
 
 
+def _reads_from(df: DataFrame, path: str) -> bool:
+    root = path.rstrip("/").replace("file://", "").replace("file:", "")
+    for f in df.inputFiles():
+        if f.replace("file://", "").replace("file:", "").startswith(root + "/"):
+            return True
+    return False
+
+
 def initialize(spark: SparkSession, df: DataFrame, path: str, spec: DatasetSpec) -> None:
-    """Store an existing Silver state (for example a migrated table) in the partitioned layout."""
+    """Store an existing Silver state (for example a migrated table) in the partitioned layout.
+
+    Refuses a frame that reads from ``path`` itself: overwriting a folder
+    while reading it would delete the rows being copied.
+    """
+    if _reads_from(df, path):
+        raise ValueError(f"cannot initialize {path} from a frame that reads it")
     if silver.ORDER_COLUMN not in df.columns:
         df = df.withColumn(silver.ORDER_COLUMN, F.lit(None).cast("bigint"))
     _write_partitions(df, path, spec, "overwrite")
