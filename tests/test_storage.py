@@ -128,3 +128,17 @@ def test_initialize_refuses_to_overwrite_its_own_source(spark, scratch):
     with pytest.raises(ValueError):
         silver_store.initialize(spark, silver_store.read(spark, path), path, silver.MARKET)
     assert silver_store.read(spark, path).count() == 3
+
+
+def test_retried_micro_batch_changes_nothing(spark, scratch):
+    lake = Lakehouse(f"{scratch}/lake")
+    write = incremental.micro_batch_writer(lake, "silver_prices", silver.MARKET, silver.market_batch, E)
+    first = market_rows(spark, [m(1, 10, "a", price=1.0), m(2, 10, "", price=2.0)])
+    second = market_rows(spark, [m(3, 20, "a", price=3.0), m(4, 20, None, price=4.0)])
+    write(first, 0)
+    write(second, 1)
+    before = sorted(map(tuple, silver_store.read_public(spark, lake.silver("silver_prices"), silver.MARKET).collect()), key=repr)
+    write(second, 1)   # the same micro-batch delivered again
+    after = sorted(map(tuple, silver_store.read_public(spark, lake.silver("silver_prices"), silver.MARKET).collect()), key=repr)
+    assert before == after and [r[2] for r in after] == [3.0]
+    assert spark.read.json(lake.quarantine("market_data")).count() == 2

@@ -30,8 +30,13 @@ from tickerlake.sources.sinks import write_quarantine
 DEFAULT_FILES_PER_TRIGGER = 64
 
 
-def _run(spark: SparkSession, source_path: str, schema: T.StructType, spec: silver.DatasetSpec, shape,
-         lake: Lakehouse, table: str, checkpoint: str, execution_time: str, files_per_trigger: int) -> DataFrame:
+def micro_batch_writer(lake: Lakehouse, table: str, spec: silver.DatasetSpec, shape, execution_time: str):
+    """The ``foreachBatch`` function: quarantine and upsert one micro-batch.
+
+    Every path it writes is named after the micro-batch id, and both writes
+    replace what a previous attempt of the same id wrote, so a retried
+    micro-batch leaves the same table and the same quarantine rows.
+    """
     target = lake.silver(table)
 
     def upsert_micro_batch(df: DataFrame, batch_id: int) -> None:
@@ -39,6 +44,13 @@ def _run(spark: SparkSession, source_path: str, schema: T.StructType, spec: silv
         write_quarantine(rejected, lake.quarantine(spec.name), execution_time, f"stream-{batch_id}")
         silver_store.upsert(df.sparkSession, batch, target, spec, f"{lake.root}/staging/stream-{table}-{batch_id}")
 
+    return upsert_micro_batch
+
+
+def _run(spark: SparkSession, source_path: str, schema: T.StructType, spec: silver.DatasetSpec, shape,
+         lake: Lakehouse, table: str, checkpoint: str, execution_time: str, files_per_trigger: int) -> DataFrame:
+    target = lake.silver(table)
+    upsert_micro_batch = micro_batch_writer(lake, table, spec, shape, execution_time)
     query = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
