@@ -142,3 +142,12 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
     after = sorted(map(tuple, silver_store.read_public(spark, lake.silver("silver_prices"), silver.MARKET).collect()), key=repr)
     assert before == after and [r[2] for r in after] == [3.0]
     assert spark.read.json(lake.quarantine("market_data")).count() == 2
+
+
+def test_merge_input_reads_only_touched_partitions(spark, scratch):
+    path = f"{scratch}/silver"
+    silver_store.initialize(spark, _initial(spark), path, silver.MARKET)
+    target = silver_store.read_partitions(spark, path, silver.MARKET, [D(2026, 4, 2), D(2026, 4, 9)])
+    assert target is not None
+    assert {f.split("price_date=")[1].split("/")[0] for f in target.inputFiles()} == {"2026-04-02"}
+    assert silver_store.read_partitions(spark, path, silver.MARKET, [D(2026, 5, 1)]) is None
