@@ -84,3 +84,43 @@ def test_register_table_rejects_a_second_location(spark, scratch):
     catalog.register_table(spark, "tl_loc.t", f"{scratch}/a")
     with pytest.raises(ValueError):
         catalog.register_table(spark, "tl_loc.t", f"{scratch}/b")
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _SessionWithoutContext:
+    """Stands in for a session that exposes configuration but no local SparkContext."""
+
+    def __init__(self, values):
+        self.conf = _Conf(values)
+
+    @property
+    def sparkContext(self):
+        raise RuntimeError("no local context")
+
+
+def test_session_root_uses_the_configured_checkpoint_folder():
+    from tickerlake.sources.lakehouse import session_root
+
+    root = session_root(_SessionWithoutContext({"spark.checkpoint.dir": "hdfs://shared/ckpt/"}))
+    assert root.startswith("hdfs://shared/ckpt/tickerlake/")
+
+
+def test_session_root_needs_a_shared_folder_on_a_cluster():
+    from tickerlake.sources.lakehouse import session_root
+
+    with pytest.raises(RuntimeError):
+        session_root(_SessionWithoutContext({"spark.master": "yarn"}))
+    local = _SessionWithoutContext({"spark.master": "local[2]"})
+    first = session_root(local)
+    assert first != session_root(local)
+    assert local.conf.get("spark.checkpoint.dir")

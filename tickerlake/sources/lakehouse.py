@@ -26,18 +26,28 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None  # sessions without a local SparkContext (Spark Connect) only have the setting
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def session_root(spark: SparkSession, name: str = "tickerlake") -> str:
     """A fresh lakehouse root for one run, under the session's shared checkpoint folder."""
     base = _checkpoint_dir(spark)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
         base = tempfile.mkdtemp(prefix="tickerlake-")
-        spark.sparkContext.setCheckpointDir(base)
+        spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
