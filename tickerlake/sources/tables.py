@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake import schemas
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir, name: str) -> str:
+    """Location of a stored table: ``<tables_dir>/<name>.parquet`` (string or path-like folder)."""
+    return f"{str(tables_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
