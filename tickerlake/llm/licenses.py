@@ -67,7 +67,11 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str, int, int, float]]:
-    """(license, start, end, coverage) of every passage that covers a template; start and end in code points."""
+    """(license, start, end, coverage) of every passage that covers a template.
+
+    Start and end are in code points.  Of overlapping passages, the one with
+    more aligned and fewer other words stays.
+    """
     lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     words: list[str] | None = None
     found = []
@@ -84,8 +88,13 @@ def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str,
             pairs = aligned(words[low:high], template) if at > seen else []
             if pairs and len(pairs) >= LEAST_COVERAGE * len(template) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
                 first, seen = low + pairs[0][0], low + pairs[-1][0]
-                found.append((name, places[first][0], places[seen][1], len(pairs) / len(template)))
-    return sorted(found, key=lambda f: (f[1], f[0]))
+                between = seen + 1 - first - len(pairs)
+                found.append((len(pairs) - 2 * between, (name, places[first][0], places[seen][1], len(pairs) / len(template))))
+    best: list[tuple[str, int, int, float]] = []
+    for _, notice in sorted(found, key=lambda f: (-f[0], f[1])):
+        if all(notice[2] <= other[1] or other[2] <= notice[1] for other in best):
+            best.append(notice)
+    return sorted(best, key=lambda f: f[1])
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:

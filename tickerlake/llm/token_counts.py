@@ -40,7 +40,7 @@ class PieceCounter:
 
     def _count(self, text: str) -> int:
         best, pieces = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
-        single, done = [False] * len(text), 0
+        single, alone, done = [False] * len(text), [False] * (len(text) + 1), 0
 
         def unknown(to: int) -> None:
             """Characters up to ``to`` that are no piece may stand alone, if better than all pieces that end there."""
@@ -48,7 +48,8 @@ class PieceCounter:
             for end in range(done + 1, to + 1):
                 if not single[end - 1] and best[end - 1] + self._unknown > best[end]:
                     best[end] = best[end - 1] + self._unknown
-                    pieces[end] = pieces[end - 1] + (len(text[end - 1].encode("utf-8", "replace")) if self._bytes else 1)
+                    more = len(text[end - 1].encode("utf-8", "replace")) if self._bytes else int(not alone[end - 1])
+                    pieces[end], alone[end] = pieces[end - 1] + more, True
             done = max(done, to)
 
         for last, (length, score) in self._found.iter(text):  # longer pieces come first at each end
@@ -78,8 +79,8 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], byte_fallback
     """doc_id, n_chars (code points) and n_tokens of every text; a null or empty text has none.
 
     The vocabulary is sent to each task once; it has a fixed size.  Characters
-    outside it count as their UTF-8 bytes, or as one token each without
-    ``byte_fallback``.  Rows are independent: repeated rows and other columns
+    outside it count as their UTF-8 bytes; without ``byte_fallback``, each run
+    of them is one token.  Rows are independent: repeated rows and other columns
     make no difference.
     """
     spark = docs.sparkSession
