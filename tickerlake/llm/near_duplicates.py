@@ -147,9 +147,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = space.keep(banded.join(shared, "band").join(nodes.select("node", "n_shingles", "bits1", "bits2"), "node")
-                         .select("band", "node", "n_shingles", "bits1", "bits2"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "band")
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    members = space.keep(members.join(company, "node").join(nodes.select("node", "n_shingles", "bits1", "bits2"), "node")
+                         .select("band", "node", "n_shingles", "bits1", "bits2", "company"))
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
     carriers = slim.join(wanted, slim["doc_id"].eqNullSafe(wanted["first_id"])).select("node", *keys, "text")
@@ -176,11 +178,11 @@ def _similar_enough(a: str, b: str) -> F.Column:
 def _linked(space: Workspace, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components over all confirmed links between nodes that share a band.
 
-    First each node is compared with one centre of its bands only, which joins
-    most of a large group of near copies without pairing its members.  Then
-    every pair of a band whose nodes still lie in different components is
-    checked, so no link is lost; the members of a band's largest component
-    aren't paired with each other.
+    First nodes are compared with one centre of each band only, the one with
+    most company in its bands, which joins nearly all of a large group of near
+    copies without pairing its members.  Then every pair of a band whose nodes
+    still lie in different components is checked, so no link is lost; the
+    members of a band's largest component aren't paired with each other.
     """
     links, stars = None, None
     for step in range(STAR_PASSES + 1):
@@ -198,12 +200,12 @@ def _linked(space: Workspace, members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _centre_pairs(rooted: DataFrame, step: int) -> DataFrame:
-    """For each node, the centre that it shares most bands with, if in another component."""
-    order = F.struct(F.xxhash64("node", F.lit(step)), *rooted.columns[1:])
-    centres = rooted.groupBy("band").agg(F.min(order).alias("centre")).select("band", "centre.*").alias("b")
+    """Each node with the centres of its bands that are in other components; in the first step only the one it shares most bands with."""
+    columns = [c for c in rooted.columns if c != "band"]
+    centres = rooted.groupBy("band").agg(F.max(F.struct(F.col("company").alias("rank"), *columns)).alias("centre")).select("band", "centre.*").alias("b")
     pairs = rooted.alias("a").join(centres, "band").where(F.expr("a.root <> b.root") & _similar_enough("a", "b"))
     pairs = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).count()
-    return pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    return pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) if step == 0 else pairs.select("a", "b")
 
 
 def _crossing_pairs(rooted: DataFrame) -> DataFrame:
