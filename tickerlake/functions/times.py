@@ -80,7 +80,12 @@ def utc_text(c) -> Column:
     text = _col(c)
     micros = _micros(text)
     frac = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
-    return F.concat(F.date_format(utc_instant(text), "yyyy-MM-dd'T'HH:mm:ss"), frac, F.lit("+00:00"))
+    return F.concat(_seconds_text(utc_instant(text)), frac, F.lit("+00:00"))
+
+
+def _seconds_text(instant: Column) -> Column:
+    """A TIMESTAMP_NTZ down to seconds; date_format would convert it through the session time zone."""
+    return F.translate(F.left(instant.cast("string"), F.lit(19)), " ", "T")
 
 
 def utc_date(c) -> Column:
@@ -91,7 +96,7 @@ def utc_date(c) -> Column:
 def render_utc(ts) -> Column:
     """Render a TIMESTAMP_NTZ holding UTC time in the canonical text form."""
     t = _col(ts)
-    base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
+    base = _seconds_text(t)
     frac_text = F.date_format(t, "SSSSSS")
     return F.concat(base, F.when(frac_text != "000000", F.concat(F.lit("."), frac_text)).otherwise(F.lit("")), F.lit("+00:00"))
 

@@ -61,20 +61,14 @@ def pair_by_position(left: DataFrame, right: DataFrame, keys: Sequence[str], pos
     """Pair rows of two sides on (keys, position); fail on any unmatched or repeated position.
 
     Each side is first reduced to one row per (keys, position) with a count, so
-    repeated positions are detected without emitting pairs.  The returned
-    columns carry a ``raise_error`` guard: evaluating any row of a bad input
-    fails the job instead of returning partial pairs.
+    repeated positions are detected without emitting pairs.  Bad positions are
+    looked for at once, so a bad input fails here whatever is read of the result.
     """
     lk = left.groupBy(*keys, position).agg(F.count(F.lit(1)).alias("_ln"), F.min("value").alias("_lv"))
     rk = right.groupBy(*keys, position).agg(F.count(F.lit(1)).alias("_rn"), F.min("value").alias("_rv"))
     j = lk.join(rk, [*keys, position], "full_outer")
     bad = F.col("_ln").isNull() | F.col("_rn").isNull() | (F.col("_ln") > 1) | (F.col("_rn") > 1)
-    guard = F.raise_error(F.concat(
-        F.lit("unpaired or repeated position "), F.col(position).cast("string"),
-        F.lit(" in group "), F.concat_ws("/", *[F.col(k).cast("string") for k in keys]),
-    ))
-    return j.select(
-        *keys, position,
-        F.when(bad, guard.cast("string")).otherwise(F.col("_lv")).alias("left_value"),
-        F.col("_rv").alias("right_value"),
-    )
+    first = j.where(bad).select(*keys, position).first()
+    if first is not None:
+        raise ValueError(f"unpaired or repeated position {first[position]} in group {'/'.join(str(first[k]) for k in keys)}")
+    return j.select(*keys, position, F.col("_lv").alias("left_value"), F.col("_rv").alias("right_value"))

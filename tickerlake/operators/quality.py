@@ -123,7 +123,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFra
 def require_passed(report: DataFrame) -> None:
     """Block publishing: raise when any check of the report failed."""
     failed = report.where(~F.col("passed")).select("rule_id", "table_name", "column_name", "check_name", "failures")
-    bad = failed.limit(20).collect()
+    bad = failed.collect()  # one row per declared rule at most
     if bad:
         listing = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name} ({r.failures})" for r in bad)
         raise QualityGateError(f"data checks failed: {listing}")

@@ -78,7 +78,9 @@ def upsert_filings_window(spark: SparkSession, lake: Lakehouse, feed: DataFrame,
 
 
 def seed_silver_prices(spark: SparkSession, tables_dir: str, lake: Lakehouse) -> None:
-    """Store the current Silver price table in the lakehouse layout."""
+    """Store the given Silver price table in a lakehouse that has none yet; a stored one stays as it is."""
+    if silver_store.exists(spark, lake.silver(SILVER_PRICES)):
+        return
     silver_store.initialize(spark, table(spark, tables_dir, "silver_prices"), lake.silver(SILVER_PRICES), silver.MARKET)
 
 
@@ -122,7 +124,8 @@ def compact_silver_prices(spark: SparkSession, tables_dir: str, rows_per_file: i
     """Rewrite the stored Silver price table into files of at most ``rows_per_file`` rows."""
     lake = _lake(spark, lake)
     path = lake.silver(SILVER_PRICES)
-    write_table(table(spark, tables_dir, "silver_prices"), path, ["price_date"])
+    if not silver_store.exists(spark, path):
+        write_table(table(spark, tables_dir, "silver_prices"), path, ["price_date"])
     maintenance.compact_table(spark, path, "price_date", rows_per_file, lake.staging("compact"))
     return spark.read.schema(schemas.SILVER_PRICES).parquet(path).select(*schemas.SILVER_PRICES.fieldNames())
 
@@ -149,7 +152,8 @@ def register_silver_tables(spark: SparkSession, tables_dir: str, lake: Lakehouse
     """Register stored Bronze and Silver folders as catalog tables (twice: idempotent) and report them."""
     lake = _lake(spark, lake)
     bronze_path = lake.bronze("market_data")
-    bronze.append(bronze.shape_market(table(spark, tables_dir, "market_feed")), bronze_path)
+    if not bronze.landed(spark, bronze_path):
+        bronze.append(bronze.shape_market(table(spark, tables_dir, "market_feed")), bronze_path)
     seed_silver_prices(spark, tables_dir, lake)
     db = _suffix(lake)
     registered = []

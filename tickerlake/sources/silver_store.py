@@ -115,9 +115,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec,
         return dates
     target = read_partitions(spark, path, spec, dates)
     if target is None:
-        # only new business dates: nothing stored to merge with
-        _write_partitions(staged_batch, path, spec, "overwrite")
-        return dates
+        # only new business dates: merging with no rows still checks keys and column types
+        target = spark.read.parquet(path).where(F.lit(False))
     merged = silver.merge_upsert(target, staged_batch, spec.keys)
     # Dynamic partition overwrite writes every task's output to the job's own
     # staging folder and swaps in whole partitions only at job commit, after
