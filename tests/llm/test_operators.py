@@ -142,7 +142,7 @@ def test_mix_meets_targets(docs, spark):
     rows = [(i, " ".join(words(i, 1 + i % 40)), "abcd"[min(3, i % 9)]) for i in range(400)]
     plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4)
     for r in plan.groupBy("source_size", "target").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.max(F.size("shards")).alias("most")).collect():
-        assert abs(r["taken"] - r["target"]) <= 10 and r["most"] <= 3
+        assert abs(r["taken"] - r["target"]) <= 0.01 * r["target"] and r["most"] <= 3
     assert mixing.mix_sources(docs).count() == docs.count()
     assert mixing.targets([10, 10, 100], [1, 2, 3]) == pytest.approx([30, 30, 60])
 

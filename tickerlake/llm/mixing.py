@@ -10,7 +10,7 @@ mix; then each shard takes its own blocks of each source's permutation.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.workspace import Workspace, in_order, with_running_amount
@@ -59,12 +59,12 @@ def mix_sources(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
     space = Workspace(spark, "mixing")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").cast("string").alias("source"), size.alias("size"),
-                       F.xxhash64(F.lit(seed), "doc_id", text).alias("draw"))
-    slim = space.keep(rows)
-    order = [F.col("source").asc_nulls_last(), F.col("draw"), F.col("row.doc_id")]
+    # Texts stay out of the ordering; a row is known by its draw, and by a number among rows with the same draw.
+    draw = F.xxhash64(F.lit(seed), "doc_id", text, F.col("source").cast("string")).alias("draw")
+    slim = space.keep(docs.select(F.col("source").cast("string").alias("source"), size.alias("size"), draw))
+    order = [F.col("source").asc_nulls_last(), F.col("draw")]
     placed = with_running_amount(in_order(space, slim, order, F.col("size")), F.col("size"))
-    placed = space.keep(placed.select("row", "source", "size", "place", "before"))
+    placed = space.keep(placed.select("draw", "source", "size", "place", "before"))
 
     listed = placed.groupBy("source").agg(F.sum("size").alias("size"), F.min("before").alias("start")).collect()
     listed.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
@@ -95,8 +95,11 @@ def mix_sources(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
     dealt = spark.createDataFrame(dealt, "dealt_to string, block_shards array<int>")
     offset = F.expr(f"transform(sequence(1, copies), k -> block_shards[int(least(size(block_shards) - 1, ((k - 1) * source_size + at) div {width}))])")
     out = placed.withColumn("copies", copies).join(F.broadcast(dealt), F.col("source").eqNullSafe(F.col("dealt_to")))
-    return out.select("row", "size", "source_size", "target", F.when(F.col("copies") > 0, offset).otherwise(
-        F.array().cast("array<int>")).alias("shards"))
+    shards_taken = F.when(F.col("copies") > 0, offset).otherwise(F.array().cast("array<int>")).alias("shards")
+    repeat = F.row_number().over(Window.partitionBy("draw").orderBy("draw")).alias("repeat")
+    plan = out.select("draw", repeat, "size", "source_size", "target", shards_taken)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), draw).select("row", "draw", repeat)
+    return rows.join(plan, ["draw", "repeat"]).select("row", "size", "source_size", "target", "shards")
 
 
 def _gap_fillers(left: DataFrame, taken: DataFrame) -> list[int]:
