@@ -15,18 +15,21 @@ from tickerlake.llm.workspace import Workspace
 LEADING_TOKENS = 3
 #: Share of a template's positions that must hold a fixed token, and share of them with which a line must agree.
 LEAST_FIXED, LEAST_AGREED = 0.6, 0.8
+#: Longer lines are prose: those that differ in a few words are near copies of a passage, not entries of a template.
+MOST_TOKENS = 30
 #: A token with a digit, tried only where a token starts.
 FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with a token: its document, number, leaf, and a hash of its tokens with fields masked."""
-    masked = F.regexp_replace(F.trim(F.lower("line")), FIELD, "<*>")
+    plain = F.trim(F.lower("line"))
+    masked = F.when(F.regexp_like("line", F.lit("[0-9]")), F.regexp_replace(plain, FIELD, "<*>")).otherwise(plain)
     tokens = F.split(masked, r"[\x20\x09-\x0D]+")
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.regexp_like("line", F.lit(r"[^\x20\x09-\x0D]"))).select("id", "number", tokens.alias("tokens"))
     return lines.select("id", "number", F.xxhash64("tokens").alias("line"), F.xxhash64(
-        F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), "tokens")
+        F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), F.when(F.size("tokens") <= MOST_TOKENS, F.col("tokens")).alias("tokens"))
 
 
 def _with_company(lines: DataFrame, key: str) -> DataFrame:
@@ -47,15 +50,14 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     space = Workspace(docs.sparkSession, "line-templates")
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"),
                        F.xxhash64("doc_id", "text").alias("id"))
-    lines = _lines(rows)
-    slim = space.keep(lines.drop("tokens"))
+    slim = space.keep(_lines(rows))
     total = rows.agg(F.count("*").alias("n"))
     exact = recurring(_with_company(slim, "line"), ["line"], total)
     exact = space.keep(exact)
 
-    leaves = recurring(_with_company(slim.join(exact, "line", "left_anti"), "leaf"), ["leaf"], total)
+    leaves = recurring(_with_company(slim.where("tokens IS NOT NULL").join(exact, "line", "left_anti"), "leaf"), ["leaf"], total)
     leaves = space.keep(leaves)
-    tokens = space.keep(lines.join(leaves, "leaf").dropDuplicates(["line"]).select("leaf", "line", F.posexplode("tokens").alias("at", "token")))
+    tokens = space.keep(slim.where("tokens IS NOT NULL").join(leaves, "leaf").dropDuplicates(["line"]).select("leaf", "line", F.posexplode("tokens").alias("at", "token")))
     top = tokens.groupBy("leaf", "at", "token").count().groupBy("leaf", "at").agg(
         F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("n"))
     fixed = F.col("top.count") * 2 > F.col("n")
