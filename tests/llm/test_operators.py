@@ -144,7 +144,7 @@ def test_mix_meets_targets(docs, spark):
     for r in plan.groupBy("source_size", "target").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.max(F.size("shards")).alias("most")).collect():
         assert abs(r["taken"] - r["target"]) <= 0.01 * r["target"] and r["most"] <= 3
     assert mixing.mix_sources(docs).count() == docs.count()
-    assert mixing.targets([10, 10, 100], [1, 2, 3]) == pytest.approx([30, 30, 60])
+    assert mixing.targets([10, 10, 100], [1, 2, 3]) == pytest.approx([22.5, 30, 67.5])  # 90 shared 1 to 3
 
 
 def test_empty_tables(docs):
