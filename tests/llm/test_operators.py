@@ -44,6 +44,25 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items() if i is not None)
 
 
+def test_near_copies_around_the_limit_equal_brute_force(spark):
+    """Copies with up to nine changed words: some are linked to the rest, others just miss the limit."""
+    base, rng, texts = words(1, 120), random.Random(4), []
+    for i in range(150):
+        made = list(base)
+        for at in rng.sample(range(120), i % 10):
+            made[at] = rng.choice(["changed", "other", f"own{i}"])
+        texts.append(" ".join(made))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    group = list(range(150))
+    for a, b in itertools.combinations(range(150), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(group))
+    assert 10 < len(set(group)) < 140
+
+
 def test_sketch_fills_every_coordinate_and_estimates_similarity():
     draws = np.random.default_rng(3).integers(0, 1 << 63, 1500, dtype=np.uint64)
     for n in (1, 2, 40, 1000):

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ COORDINATES, BANDS = 128, 32
 #: Two sketches whose low bits differ in more coordinates are under the limit but for odds of one in ten million.
 MOST_BITS_APART = 36
 STAR_PASSES = 2
+#: Sets are split by hash into so many classes (a power of two) to bound what two of them can share.
+CLASSES = 32
 
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -181,8 +184,9 @@ def _linked(space: Workspace, members: DataFrame, sets: DataFrame) -> DataFrame:
     First nodes are compared with one centre of each band only, the one with
     most company in its bands, which joins nearly all of a large group of near
     copies without pairing its members.  Then every pair of a band whose nodes
-    still lie in different components is checked, so no link is lost; the
-    members of a band's largest component aren't paired with each other.
+    still lie in different components is checked, unless the elements that
+    they can share are too few, so no link is lost; the members of a band's
+    largest component aren't paired with each other.
     """
     links, stars = None, None
     for step in range(STAR_PASSES + 1):
@@ -192,7 +196,7 @@ def _linked(space: Workspace, members: DataFrame, sets: DataFrame) -> DataFrame:
             rooted = members.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
             split = rooted.groupBy("band").agg((F.min("root") < F.max("root")).alias("split")).where("split")
             rooted = space.keep(rooted.join(split.select("band"), "band"))
-        found = _centre_pairs(rooted, step) if step < STAR_PASSES else _crossing_pairs(rooted)
+        found = _centre_pairs(rooted, step) if step < STAR_PASSES else _crossing_pairs(_with_class_counts(space, rooted, sets))
         found = space.keep(_confirmed(found, sets))
         links = found if links is None else links.union(found)
         stars = connected_components(space, links)
@@ -208,10 +212,44 @@ def _centre_pairs(rooted: DataFrame, step: int) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")) if step == 0 else pairs.select("a", "b")
 
 
+def _shared_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node, how many elements it has in each class that another node has too."""
+    for batch in batches:
+        rows, counts = batch.num_rows, np.zeros(batch.num_rows * CLASSES, dtype=np.int64)
+        for column, sign in ((batch.column("elements"), 1), (batch.column("alone"), -1)):
+            sizes = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+            classes = column.flatten().to_numpy(zero_copy_only=False) & (CLASSES - 1)
+            counts += sign * np.bincount(np.repeat(np.arange(rows) * CLASSES, sizes) + classes, minlength=len(counts))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), lists(counts, np.full(rows, CLASSES), pa.int32())], names=["node", "classes"])
+
+
+def _with_class_counts(space: Workspace, rooted: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``classes``, the numbers of elements that a node may share with others, by class.
+
+    An element that no other of these nodes has can't be in an intersection.
+    Nodes with too many of those have no link among these nodes and are left out.
+    """
+    sets = sets.join(rooted.select("node").distinct(), "node", "left_semi")
+    owners = sets.select("node", F.explode("elements").alias("element")).groupBy("element").agg(
+        F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = owners.where("n = 1").groupBy("node").agg(F.collect_list("element").alias("alone"))
+    counts = space.keep(sets.join(alone, "node", "left").select("node", "elements", "alone").mapInArrow(
+        _shared_by_class, "node long, classes array<int>"))
+    shared = F.aggregate("classes", F.lit(0), lambda total, n: total + n)
+    return rooted.join(counts, "node").where(100 * shared >= SIMILAR_PERCENT * F.col("n_shingles"))
+
+
+def _may_overlap(a: str, b: str) -> F.Column:
+    """Whether the sets could be similar enough if they shared all that their classes allow."""
+    most = sum((F.least(F.col(f"{a}.classes")[k], F.col(f"{b}.classes")[k]) for k in range(CLASSES)), F.lit(0))
+    return (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def _crossing_pairs(rooted: DataFrame) -> DataFrame:
     """Every candidate pair whose nodes lie in different components."""
     sizes = rooted.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     all_rows = rooted.join(sizes, "band")
     pairs = all_rows.where("root <> main").alias("a").join(all_rows.alias("b"), "band").where(
-        F.expr("a.root <> b.root AND (b.root = b.main OR a.node < b.node)") & _similar_enough("a", "b"))
+        F.expr("a.root <> b.root AND (b.root = b.main OR a.node < b.node)") & _similar_enough("a", "b") & _may_overlap("a", "b"))
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
