@@ -1,13 +1,20 @@
 """Jobs that run on a lakehouse which already holds data."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import filing_rows, m, market_rows
+from tickerlake import schemas
 from tickerlake.functions.times import utc_text
-from tickerlake.operators import ordering
-from tickerlake.plans import lakehouse_jobs
+from tickerlake.operators import ordering, silver
+from tickerlake.plans import lakehouse_jobs, recovery
+from tickerlake.sources import bronze
 from tickerlake.sources.lakehouse import Lakehouse
 
+NOW = "2026-05-02T02:00:00Z"
+
 
 def test_two_windows_add_up(spark, tables_dir, scratch):
     apart, once = Lakehouse(f"{scratch}/apart"), Lakehouse(f"{scratch}/once")
@@ -38,3 +45,35 @@ def test_utc_text_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row[0] == "2026-03-08T02:30:00+00:00"
+
+
+def test_bronze_records_feed_silver(spark, scratch):
+    path = f"{scratch}/bronze"
+    bronze.append(bronze.shape_market(market_rows(spark, [m(1, 10, " ab.c ", 5.0), m(2, 20, "ab-c", 6.0), m(3, 20, "", 7.0)])), path)
+    batch, rejected = silver.market_batch(bronze.scan(spark, path, bronze.BRONZE_MARKET), NOW)
+    assert [(r["symbol"], r["close_price"], r["trade_volume"]) for r in batch.collect()] == [("AB-C", 6.0, 100)]
+    assert [r["arrival_seq"] for r in rejected.collect()] == [3]
+
+
+def test_bronze_table_has_declared_types(spark, scratch):
+    lake = Lakehouse(f"{scratch}/typed")
+    bronze.append(bronze.shape_market(market_rows(spark, [m(1, 10, "AB", 5.0)])), lake.bronze("market_data"))
+    stored = spark.table(lakehouse_jobs.register_bronze_market(spark, lake))
+    assert dict(stored.dtypes) == {f.name: f.dataType.simpleString() for f in bronze.BRONZE_MARKET.fields}
+    assert stored.count() == 1
+
+
+def test_failed_checks_leave_published_marts(spark, scratch, monkeypatch):
+    lake = Lakehouse(f"{scratch}/publish")
+    rules = spark.createDataFrame([(1, "silver_prices", "close_price", "not_null", None)], schemas.QUALITY_RULES)
+    monkeypatch.setattr(recovery.model_checks, "model_rules", lambda spark: rules.limit(0))
+    day = dt.date(2026, 4, 21)
+    filing = dict(arrival_seq=1, batch_seq=10, ingestion_date=day, cik="7", ticker="AB", form_type="8-K", filing_date=day)
+    filings, universe = filing_rows(spark, [filing]), spark.createDataFrame([], schemas.SECURITY_UNIVERSE)
+
+    def run(rows):
+        recovery.daily_pipeline(spark, lake, market_rows(spark, rows), filings, None, universe, rules, NOW)
+        return [r["ticker"] for r in spark.read.parquet(lake.gold("security_master")).collect()]
+
+    assert run([m(1, 10, "AB", 5.0)]) == ["AB"]
+    assert run([m(2, 20, "CD", None)]) == ["AB"]

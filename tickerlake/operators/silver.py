@@ -53,6 +53,11 @@ def execution_text(execution_time: str) -> Column:
     return utc_text(F.lit(execution_time))
 
 
+def _first_present(df: DataFrame, *names: str) -> Column:
+    """The first non-null value among those of the named columns that the frame has."""
+    return F.coalesce(*[F.col(n) for n in names if n in df.columns])
+
+
 def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFrame]:
     """Shape raw market rows into a deduplicated Silver batch.
 
@@ -60,7 +65,8 @@ def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFra
     is null or empty or its ``price_date`` is null; rejected rows keep their raw
     columns and gain ``quarantine_reason``.  Accepted rows take ``price`` (else
     ``close_price``), ``volume`` (else ``trade_volume``), default the source to
-    'market_api' and carry UTC ``extracted_at`` text.
+    'market_api' and carry UTC ``extracted_at`` text.  Raw extracts have both
+    pairs of price and volume columns, Bronze records one; either is accepted.
     """
     conformed = conform_ticker("symbol")
     tagged = quarantine.tag_missing(df, quarantine.MARKET_REQUIRED, {"symbol": conformed})
@@ -69,8 +75,8 @@ def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFra
     shaped = accepted.select(
         conform_ticker("symbol").alias("symbol"),
         F.col("price_date"),
-        F.coalesce(F.col("price"), F.col("close_price")).alias("close_price"),
-        F.coalesce(F.col("volume"), F.col("trade_volume")).alias("trade_volume"),
+        _first_present(df, "price", "close_price").alias("close_price"),
+        _first_present(df, "volume", "trade_volume").alias("trade_volume"),
         F.coalesce(F.col("source_system"), F.lit(MARKET_SOURCE)).alias("source_system"),
         F.col("extracted_at"),
         execution_text(execution_time).alias("processing_timestamp"),

@@ -36,7 +36,7 @@ def bronze_market_landing(spark: SparkSession, tables_dir: str, lake: Lakehouse
     lake = _lake(spark, lake)
     path = lake.bronze("market_data")
     bronze.append(bronze.shape_market(table(spark, tables_dir, "market_feed")), path)
-    catalog.register_table(spark, f"bronze_{_suffix(lake)}.market_data", path, fmt="json", partitioned=True)
+    register_bronze_market(spark, lake)
     return bronze.scan(spark, path, bronze.BRONZE_MARKET)
 
 
@@ -84,6 +84,11 @@ def seed_silver_prices(spark: SparkSession, tables_dir: str, lake: Lakehouse) ->
     silver_store.initialize(spark, table(spark, tables_dir, "silver_prices"), lake.silver(SILVER_PRICES), silver.MARKET)
 
 
+def register_bronze_market(spark: SparkSession, lake: Lakehouse) -> str:
+    return catalog.register_table(spark, f"bronze_{_suffix(lake)}.market_data", lake.bronze("market_data"), fmt="json",
+                                  partitioned=True, schema=bronze.BRONZE_MARKET, partition_column=bronze.PARTITION_COLUMN)
+
+
 def register_silver(spark: SparkSession, lake: Lakehouse, name: str) -> str:
     return catalog.register_table(spark, f"silver_{_suffix(lake)}.{name}", lake.silver(name), partitioned=True)
 
@@ -155,12 +160,10 @@ def register_silver_tables(spark: SparkSession, tables_dir: str, lake: Lakehouse
     if not bronze.landed(spark, bronze_path):
         bronze.append(bronze.shape_market(table(spark, tables_dir, "market_feed")), bronze_path)
     seed_silver_prices(spark, tables_dir, lake)
-    db = _suffix(lake)
     registered = []
     for _ in range(2):
         registered = [
-            (catalog.register_table(spark, f"bronze_{db}.market_data", bronze_path, fmt="json", partitioned=True),
-             "ingestion_date"),
+            (register_bronze_market(spark, lake), bronze.PARTITION_COLUMN),
             (register_silver(spark, lake, SILVER_PRICES), "price_date"),
         ]
     out = None

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -29,11 +30,12 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
-                   partitioned: bool = False) -> str:
+                   partitioned: bool = False, schema: T.StructType | None = None, partition_column: str | None = None) -> str:
     """Expose stored data as a catalog table; registering again changes nothing.
 
-    The table is created only if absent, over the existing files (schema and
-    partition columns are discovered from them); a name already registered at
+    The table is created only if absent, over the existing files.  With a
+    ``schema`` (and the ``partition_column`` of a partitioned table) no data
+    file is read; otherwise both are discovered from the files.  A name already registered at
     another location is an error rather than a silent no-op.  For a partitioned table the
     partitions present on storage are then discovered, so a newly registered
     table does not read as empty.
@@ -49,7 +51,9 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
                 spark.catalog.recoverPartitions(name)
             return name
         raise ValueError(f"{name} is already registered at {current}, not {location}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION {_quote(location)}")
+    columns = f" ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema.fields)})" if schema else ""
+    split = f" PARTITIONED BY (`{partition_column}`)" if schema and partition_column else ""
+    spark.sql(f"CREATE TABLE {name}{columns} USING {fmt}{split} LOCATION {_quote(location)}")
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return name
