@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.operators import audits, maintenance, quarantine, silver
 from tickerlake.plans import settings
-from tickerlake.plans.inputs import table
+from tickerlake.plans.inputs import merged_prices, table
 from tickerlake.sources import bronze, catalog, silver_store
 from tickerlake.sources.lakehouse import Lakehouse, write_table
 from tickerlake.sources.sinks import write_quarantine
@@ -138,10 +138,8 @@ def compact_silver_prices(spark: SparkSession, tables_dir: str, rows_per_file: i
 def silver_price_changes(spark: SparkSession, tables_dir: str, execution_time: str = settings.EXECUTION_TIME) -> DataFrame:
     """Change feed of Silver prices from the stored state to the state after merging the whole feed."""
     before = table(spark, tables_dir, "silver_prices").withColumn("venue", F.lit(None).cast("string"))
-    batch, _ = silver.market_batch(table(spark, tables_dir, "market_feed"), execution_time)
-    after = silver.merge_upsert(before.withColumn(silver.ORDER_COLUMN, F.lit(None).cast("bigint")), batch,
-                                silver.MARKET_KEYS)
-    return silver.change_feed(before, after.drop(silver.ORDER_COLUMN), silver.MARKET_KEYS, silver.MARKET_COLUMNS)
+    after = merged_prices(spark, tables_dir, execution_time)
+    return silver.change_feed(before, after, silver.MARKET_KEYS, silver.MARKET_COLUMNS)
 
 
 def universe_load(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -23,3 +23,5 @@ STALE_DAYS = 3
 ROWS_PER_FILE = 1000
 # As-of date of the quarantine backlog report (the run after the feed's last day).
 BACKLOG_AS_OF = "2026-05-02"
+# A volume over so many times its symbol's median is reported as a possible unit error.
+VOLUME_FACTOR = 100

@@ -44,6 +44,11 @@ SILVER_PRICES = _struct(
     ("source_system", S), ("extracted_at", S), ("processing_timestamp", S), ("batch_seq", L),
 )
 
+LISTING_EVENTS = _struct(
+    ("listing_event_id", L), ("ticker", S), ("event_date", D), ("listing_status", S),
+    ("company_name", S), ("sector", S), ("region", S), ("primary_exchange", S), ("recorded_at", NTZ),
+)
+
 REPLAY_REQUESTS = _struct(
     ("request_id", L), ("pipeline_name", S), ("dataset", S), ("window_start", D),
     ("window_end", D), ("batch_size_days", I), ("requested_at", NTZ),
@@ -77,6 +82,7 @@ TABLES = {
     "filing_feed": FILING_FEED,
     "security_universe": SECURITY_UNIVERSE,
     "silver_prices": SILVER_PRICES,
+    "listing_events": LISTING_EVENTS,
     "replay_requests": REPLAY_REQUESTS,
     "replay_outcomes": REPLAY_OUTCOMES,
     "quarantine_fixes": QUARANTINE_FIXES,
