@@ -127,6 +127,19 @@ def test_recurring_templates_are_dropped(spark):
     assert got[30]["text"] is None and got[31]["text"] == "" and got[32]["n_dropped"] == 0
 
 
+def left_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).select("row.doc_id", "text").collect()}
+
+
+def test_a_passage_in_a_few_documents_is_dropped_in_any_corpus(spark):
+    passage, own = " ".join(words(900, 60)), [" ".join(words(i, 30)) for i in range(600)]
+    own[50:60] = [f"they want to {w}" for w in words(901, 10)]  # short sentences that begin alike stay
+    for size in (60, 600):
+        texts = [f"{t}\n{passage}\n{' '.join(words(1000 + i, 9))}" if i < 5 else t for i, t in enumerate(own[:size])]
+        assert left_texts(spark, texts) == {i: t.replace(f"\n{passage}", "") for i, t in enumerate(texts)}
+
+
 def test_hilbert_curve_and_shards(docs):
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = sharding.hilbert_index(cells, bits=3)

@@ -3,7 +3,9 @@
 A line goes down the tree by its number of tokens and its leading tokens.
 Tokens with digits are variable fields at once.  In a leaf that many documents
 reach, a position where no token prevails is a variable field too, and lines
-that agree with the leaf's template at most positions belong to it.
+that agree with the leaf's template at most positions belong to it.  The
+leading tokens agree in every leaf, so half of the others must be fixed too:
+short sentences that merely begin alike are no template.
 """
 
 from pyspark.sql import DataFrame
@@ -51,11 +53,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"),
                        F.xxhash64("doc_id", "text").alias("id"))
     slim = space.keep(_lines(rows))
-    total = rows.agg(F.count("*").alias("n"))
-    exact = recurring(_with_company(slim, "line"), ["line"], total)
+    exact = recurring(_with_company(slim, "line"), ["line"])
     exact = space.keep(exact)
 
-    leaves = recurring(_with_company(slim.where("tokens IS NOT NULL").join(exact, "line", "left_anti"), "leaf"), ["leaf"], total)
+    leaves = recurring(_with_company(slim.where("tokens IS NOT NULL").join(exact, "line", "left_anti"), "leaf"), ["leaf"])
     leaves = space.keep(leaves)
     tokens = space.keep(slim.where("tokens IS NOT NULL").join(leaves, "leaf").dropDuplicates(["line"]).select("leaf", "line", F.posexplode("tokens").alias("at", "token")))
     top = tokens.groupBy("leaf", "at", "token").count().groupBy("leaf", "at").agg(
@@ -63,7 +64,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     fixed = F.col("top.count") * 2 > F.col("n")
     template = top.select("leaf", "at", F.when(fixed, F.col("top.token")).alias("fixed"))
     solid = template.groupBy("leaf").agg(F.count("fixed").alias("n_fixed"), F.count("*").alias("n")).where(
-        F.col("n_fixed") >= LEAST_FIXED * F.col("n"))
+        (F.col("n_fixed") >= LEAST_FIXED * F.col("n")) & (2 * (F.col("n_fixed") - LEADING_TOKENS) >= F.col("n") - LEADING_TOKENS))
     agreed = tokens.join(template, ["leaf", "at"]).join(solid, "leaf").groupBy("line", "n_fixed").agg(
         F.count_if(F.col("token") == F.col("fixed")).alias("same")).where(F.col("same") >= LEAST_AGREED * F.col("n_fixed"))
     common = space.keep(exact.union(agreed.select("line")))

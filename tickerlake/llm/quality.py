@@ -84,8 +84,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     least = F.slice(F.array_sort(F.array_distinct("lines")), 1, 2)
     distinct = made.select("host", least.alias("least"), F.explode(F.array_distinct("lines")).alias("line"))
     company = F.expr("IF(line <> least[0], least[0], IF(size(least) > 1, least[1], 0))")
-    hosts = made.groupBy("host").agg(F.count("*").alias("n"))
-    common = recurring(distinct.withColumn("company", company), ["host", "line"], hosts, "host")
+    common = recurring(distinct.withColumn("company", company), ["host", "line"])
     lines = made.select("id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
         "id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     lost = lines.join(space.keep(common), ["host", "line"]).groupBy("id").agg(F.sum("words").alias("recurring_words"))

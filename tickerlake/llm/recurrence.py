@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A line recurs when it stands in more documents than both of these allow.
-LEAST_DOCUMENTS, LEAST_SHARE = 10, 0.002
+#: A line recurs when so many independent documents hold it, however large the corpus is.
+LEAST_DOCUMENTS = 4
 
 
-def recurring(lines: DataFrame, key: list[str], documents: DataFrame | None = None, host: str | None = None) -> DataFrame:
-    """Keys of lines found in many documents that otherwise differ.
+def recurring(lines: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of lines found in several documents that otherwise differ.
 
     ``lines`` has one row per document and distinct line, with ``company``:
     another line of the same document, picked by hash.  Copies of a document
     bring the same company each time, so a line most of whose documents share
     one company belongs to a copied text, which is no boilerplate and is left
-    for deduplication.  ``documents`` has the number of documents (per host) in
-    ``n``.  Both groupings combine before the shuffle, so a very common line
-    costs one row per task and company.
+    for deduplication.  Both groupings combine before the shuffle, so a very
+    common line costs one row per task and company.
     """
     counts = lines.groupBy(*key, "company").agg(F.count("*").alias("n"))
     counts = counts.groupBy(*key).agg(F.sum("n").alias("documents"), F.max("n").alias("most"), F.count("*").alias("companies"))
-    counts = counts.where((F.col("companies") > LEAST_DOCUMENTS) & (2 * F.col("most") <= F.col("documents")))
-    counts = counts.join(documents, host) if host else counts.crossJoin(F.broadcast(documents))
-    return counts.where(F.col("companies") > LEAST_SHARE * F.col("n")).select(*key)
+    return counts.where((F.col("companies") >= LEAST_DOCUMENTS) & (2 * F.col("most") <= F.col("documents"))).select(*key)
