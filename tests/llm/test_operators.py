@@ -140,6 +140,17 @@ def test_a_passage_in_a_few_documents_is_dropped_in_any_corpus(spark):
         assert left_texts(spark, texts) == {i: t.replace(f"\n{passage}", "") for i, t in enumerate(texts)}
 
 
+def test_blocks_of_lines_are_dropped_and_copied_documents_stay(spark):
+    lines = lambda seed, n: [" ".join(words(seed * 50 + k, 12)) for k in range(n)]
+    block = lines(900, 10)
+    texts = ["\n".join(lines(i, 3) + block) for i in range(40)]
+    copied = lines(901, 20)
+    near = ["\n".join([*copied[:i], copied[i] + " changed", *copied[i + 1:]]) for i in range(20)]
+    got = left_texts(spark, texts + near + ["\n".join(copied)] * 9)
+    assert all(got[i] == "\n".join(lines(i, 3)) for i in range(40))
+    assert all(got[40 + i] == t for i, t in enumerate(near)) and got[68] == "\n".join(copied)
+
+
 def test_hilbert_curve_and_shards(docs):
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = sharding.hilbert_index(cells, bits=3)

@@ -11,7 +11,7 @@ short sentences that merely begin alike are no template.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.recurrence import recurring
+from tickerlake.llm.recurrence import copy_groups, recurring
 from tickerlake.llm.workspace import Workspace
 
 LEADING_TOKENS = 3
@@ -34,13 +34,6 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), F.when(F.size("tokens") <= MOST_TOKENS, F.col("tokens")).alias("tokens"))
 
 
-def _with_company(lines: DataFrame, key: str) -> DataFrame:
-    """A row per document and distinct key, with another line of the document chosen by hash."""
-    least = lines.groupBy("id").agg(F.min("line").alias("a"), F.max("line").alias("b"))
-    return lines.select("id", key, "line").join(least, "id").groupBy("id", key).agg(
-        F.min(F.when(F.col("line") != F.col("a"), F.col("a")).otherwise(F.col("b"))).alias("company"))
-
-
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Remove lines whose template recurs across independent documents.
 
@@ -53,10 +46,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"),
                        F.xxhash64("doc_id", "text").alias("id"))
     slim = space.keep(_lines(rows))
-    exact = recurring(_with_company(slim, "line"), ["line"])
-    exact = space.keep(exact)
+    held = space.keep(slim.select("id", "line", "leaf", F.col("tokens").isNotNull().alias("short")).join(
+        copy_groups(rows), "id").select("line", "leaf", "short", "group").distinct())
+    exact = space.keep(recurring(held, ["line"]))
 
-    leaves = recurring(_with_company(slim.where("tokens IS NOT NULL").join(exact, "line", "left_anti"), "leaf"), ["leaf"])
+    leaves = recurring(held.where("short").join(exact, "line", "left_anti"), ["leaf"])
     leaves = space.keep(leaves)
     tokens = space.keep(slim.where("tokens IS NOT NULL").join(leaves, "leaf").dropDuplicates(["line"]).select("leaf", "line", F.posexplode("tokens").alias("at", "token")))
     top = tokens.groupBy("leaf", "at", "token").count().groupBy("leaf", "at").agg(

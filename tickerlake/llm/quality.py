@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.recurrence import recurring
+from tickerlake.llm.recurrence import copy_groups, recurring
 from tickerlake.llm.words import SPACE, Texts, lists, mix, texts, windows
 from tickerlake.llm.workspace import Workspace
 
@@ -75,16 +75,15 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     returned.
     """
     space = Workspace(docs.sparkSession, "quality")
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
+    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                   F.xxhash64(F.col("text").cast("string")).alias("copy"))
     made = docs.select(row.alias("row"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _measured, "row struct<doc_id: long, host: string>, " + ", ".join(f"{c} long" for c in COUNTS)
+        _measured, "row struct<doc_id: long, host: string, copy: long>, " + ", ".join(f"{c} long" for c in COUNTS)
         + ", lines array<long>, line_words array<int>")
     made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words").withColumn("id", F.monotonically_increasing_id()))
 
-    least = F.slice(F.array_sort(F.array_distinct("lines")), 1, 2)
-    distinct = made.select("host", least.alias("least"), F.explode(F.array_distinct("lines")).alias("line"))
-    company = F.expr("IF(line <> least[0], least[0], IF(size(least) > 1, least[1], 0))")
-    common = recurring(distinct.withColumn("company", company), ["host", "line"])
+    groups = copy_groups(docs.select(F.xxhash64(F.col("text").cast("string")).alias("id"), "text")).withColumnRenamed("id", "copy")
+    common = recurring(made.join(groups, "copy").select("host", "group", F.explode("lines").alias("line")), ["host", "line"])
     lines = made.select("id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
         "id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     lost = lines.join(space.keep(common), ["host", "line"]).groupBy("id").agg(F.sum("words").alias("recurring_words"))

@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.near_duplicates import near_duplicates
+
 #: A line recurs when so many independent documents hold it, however large the corpus is.
 LEAST_DOCUMENTS = 4
 
 
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """``id`` and ``group`` of every text: exact and near copies of a document share one group."""
+    groups = near_duplicates(texts.select(F.col("id").alias("doc_id"), "text"))
+    return groups.select(F.col("doc_id").alias("id"), F.col("component_id").alias("group")).distinct()
+
+
 def recurring(lines: DataFrame, key: list[str]) -> DataFrame:
-    """Keys of lines found in several documents that otherwise differ.
-
-    ``lines`` has one row per document and distinct line, with ``company``:
-    another line of the same document, picked by hash.  Copies of a document
-    bring the same company each time, so a line most of whose documents share
-    one company belongs to a copied text, which is no boilerplate and is left
-    for deduplication.  Both groupings combine before the shuffle, so a very
-    common line costs one row per task and company.
+    """Keys of lines found in several groups of copies.
+
+    ``lines`` has a row per line with the ``group`` of its document.  A copied
+    document counts once, however many copies there are: its text is no
+    boilerplate and is left for deduplication.  Both steps combine before the
+    shuffle, so a very common line costs one row per task and group.
     """
-    counts = lines.groupBy(*key, "company").agg(F.count("*").alias("n"))
-    counts = counts.groupBy(*key).agg(F.sum("n").alias("documents"), F.max("n").alias("most"), F.count("*").alias("companies"))
-    return counts.where((F.col("companies") >= LEAST_DOCUMENTS) & (2 * F.col("most") <= F.col("documents"))).select(*key)
+    counts = lines.select(*key, "group").distinct().groupBy(*key).agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= LEAST_DOCUMENTS).select(*key)
