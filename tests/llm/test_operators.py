@@ -151,6 +151,15 @@ def test_blocks_of_lines_are_dropped_and_copied_documents_stay(spark):
     assert all(got[40 + i] == t for i, t in enumerate(near)) and got[68] == "\n".join(copied)
 
 
+def test_long_notices_with_another_name_are_dropped(spark):
+    notice, names = words(902, 80), words(903, 30)
+    own = [" ".join(words(i, 40)) for i in range(30)]
+    texts = [f"{t}\n{' '.join([*notice[:40], name, *notice[40:]])}" for t, name in zip(own, names)]
+    copied = words(904, 90)
+    near = [" ".join([*copied[:20 + i], names[i], *copied[21 + i:]]) for i in range(30)]
+    assert left_texts(spark, texts + near) == dict(enumerate(own + near))
+
+
 def test_hilbert_curve_and_shards(docs):
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = sharding.hilbert_index(cells, bits=3)

@@ -17,8 +17,6 @@ from tickerlake.llm.workspace import Workspace
 LEADING_TOKENS = 3
 #: Share of a template's positions that must hold a fixed token, and share of them with which a line must agree.
 LEAST_FIXED, LEAST_AGREED = 0.6, 0.8
-#: Longer lines are prose: those that differ in a few words are near copies of a passage, not entries of a template.
-MOST_TOKENS = 30
 #: A token with a digit, tried only where a token starts.
 FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
@@ -31,7 +29,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.regexp_like("line", F.lit(r"[^\x20\x09-\x0D]"))).select("id", "number", tokens.alias("tokens"))
     return lines.select("id", "number", F.xxhash64("tokens").alias("line"), F.xxhash64(
-        F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), F.when(F.size("tokens") <= MOST_TOKENS, F.col("tokens")).alias("tokens"))
+        F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), "tokens")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -46,21 +44,19 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"),
                        F.xxhash64("doc_id", "text").alias("id"))
     slim = space.keep(_lines(rows))
-    held = space.keep(slim.select("id", "line", "leaf", F.col("tokens").isNotNull().alias("short")).join(
-        copy_groups(rows), "id").select("line", "leaf", "short", "group").distinct())
-    exact = space.keep(recurring(held, ["line"]))
+    held = space.keep(slim.join(copy_groups(rows), "id").select("line", "leaf", "group").distinct())
+    exact = recurring(held, ["line"])
 
-    leaves = recurring(held.where("short").join(exact, "line", "left_anti"), ["leaf"])
-    leaves = space.keep(leaves)
-    tokens = space.keep(slim.where("tokens IS NOT NULL").join(leaves, "leaf").dropDuplicates(["line"]).select("leaf", "line", F.posexplode("tokens").alias("at", "token")))
-    top = tokens.groupBy("leaf", "at", "token").count().groupBy("leaf", "at").agg(
+    variants = space.keep(slim.join(recurring(held, ["leaf"]), "leaf").select("leaf", "line", "tokens").dropDuplicates(["line"]))
+    top = variants.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count().groupBy("leaf", "at").agg(
         F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("n"))
-    fixed = F.col("top.count") * 2 > F.col("n")
-    template = top.select("leaf", "at", F.when(fixed, F.col("top.token")).alias("fixed"))
-    solid = template.groupBy("leaf").agg(F.count("fixed").alias("n_fixed"), F.count("*").alias("n")).where(
-        (F.col("n_fixed") >= LEAST_FIXED * F.col("n")) & (2 * (F.col("n_fixed") - LEADING_TOKENS) >= F.col("n") - LEADING_TOKENS))
-    agreed = tokens.join(template, ["leaf", "at"]).join(solid, "leaf").groupBy("line", "n_fixed").agg(
-        F.count_if(F.col("token") == F.col("fixed")).alias("same")).where(F.col("same") >= LEAST_AGREED * F.col("n_fixed"))
+    place = F.struct("at", F.when(F.col("top.count") * 2 > F.col("n"), F.col("top.token")).alias("token"))
+    template = top.groupBy("leaf").agg(F.array_sort(F.collect_list(place)).getField("token").alias("fixed"))
+    template = template.withColumn("n_fixed", F.size(F.array_compact("fixed"))).where(
+        (F.col("n_fixed") >= LEAST_FIXED * F.size("fixed")) & (2 * (F.col("n_fixed") - LEADING_TOKENS) >= F.size("fixed") - LEADING_TOKENS))
+    same = F.size(F.filter(F.zip_with("tokens", "fixed", lambda a, b: a == b), lambda equal: equal))
+    agreed = space.keep(variants.join(template, "leaf").where(same >= LEAST_AGREED * F.col("n_fixed")).select("leaf", "line"))
+    agreed = agreed.join(recurring(held.join(agreed, ["leaf", "line"]), ["leaf"]), "leaf")
     common = space.keep(exact.union(agreed.select("line")))
 
     lost = slim.join(common, "line", "left_semi").groupBy("id").agg(F.collect_set("number").alias("lost"))
