@@ -190,6 +190,14 @@ def test_license_notices():
     assert licenses.find_notices("the version of the work under a license", templates) == []
 
 
+def test_license_notice_with_its_rarest_word_changed():
+    templates = {"GPL-3.0": re.findall("[a-z0-9]+", licenses.NOTICES["GPL-3.0"].lower())}
+    notice = "This program is licensed under the GNU General Public License, version 3"
+    for text in (notice, f"{' '.join(words(1, 300))} work {' '.join(words(2, 300))}. {notice}. {' '.join(words(3, 50))}"):
+        (found,) = licenses.find_notices(text, templates)
+        assert text[found[1]:found[2]] == notice and found[3] == 11 / 12
+
+
 def test_mix_meets_targets(docs, spark):
     rows = [(i, " ".join(words(i, 1 + i % 40)), "abcd"[min(3, i % 9)]) for i in range(400)]
     plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4)

@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,32 +67,67 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _core(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The densest run of pairs: without single words that happen to agree far before or after the notice."""
+    best, top, first, value = (0, 0), 0.0, 0, 0.0
+    for i, (at, _) in enumerate(pairs):
+        value -= (at - pairs[i - 1][0] - 1) / 2 if i else 0
+        if value <= 0:
+            first, value = i, 0.0
+        value += 1
+        if value > top:
+            best, top = (first, i + 1), value
+    return pairs[slice(*best)]
+
+
+def _passage(words: list[str], template: list[str], least: int, start: int, after: int) -> list[tuple[int, int]]:
+    """Aligned positions of a notice that begins near ``start`` and after the word ``after``; empty if too few words agree."""
+    best: list[tuple[int, int]] = []
+    for slack in (2, len(template) // 2 + 2):
+        low, high = max(after + 1, start - slack), start + len(template) + slack
+        part = words[low:high] if high > low else []
+        if (Counter(part) & Counter(template)).total() < least:
+            continue
+        pairs = aligned(part, template)
+        core = _core(pairs)
+        pairs = core if len(core) >= least else pairs
+        if len(pairs) >= max(least, len(best) + 1) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
+            best = [(low + i, j) for i, j in pairs]
+        if len(best) == len(template):
+            break
+    return best
+
+
 def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str, int, int, float]]:
     """(license, start, end, coverage) of every passage that covers a template.
 
     Start and end are in code points.  Of overlapping passages, the one with
-    more aligned and fewer other words stays.
+    more aligned and fewer other words stays.  A notice may lack some words of
+    its template; places are sought by one word more than that, the rarest in
+    the text, so that at least one of them stands in every notice.
     """
     lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    words: list[str] | None = None
+    words = _WORD.findall(lowered)
+    present, places, where = set(words), [], {}
     found = []
     for name, template in templates.items():
-        rare = min(template, key=lambda w: (lowered.count(w), -len(w)))
-        if sum(w in lowered for w in set(template)) < LEAST_COVERAGE * len(set(template)):
+        least = ceil(LEAST_COVERAGE * len(template))
+        if sum(w in present for w in template) < least:
             continue
-        if words is None:
-            places = [(m.start(), m.end()) for m in _WORD.finditer(lowered)]
-            words = [lowered[i:j] for i, j in places]
+        if not places:
+            places = [m.span() for m in _WORD.finditer(lowered)]
+            for i, w in enumerate(words):
+                where.setdefault(w, []).append(i)
+        rarest = sorted(range(len(template)), key=lambda j: len(where.get(template[j], ())))[:len(template) - least + 1]
         seen = -1
-        for at in (i for i, w in enumerate(words) if w == rare):
-            low, high = max(seen + 1, at - len(template) - 2), at + len(template) + 2
-            pairs = aligned(words[low:high], template) if at > seen else []
-            if pairs and len(pairs) >= LEAST_COVERAGE * len(template) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
-                first, seen = low + pairs[0][0], low + pairs[-1][0]
+        for start in sorted({i - j for j in rarest for i in where.get(template[j], ())}):
+            pairs = _passage(words, template, least, start, seen)
+            if pairs:
+                first, seen = pairs[0][0], pairs[-1][0]
                 between = seen + 1 - first - len(pairs)
                 found.append((len(pairs) - 2 * between, (name, places[first][0], places[seen][1], len(pairs) / len(template))))
     best: list[tuple[str, int, int, float]] = []
-    for _, notice in sorted(found, key=lambda f: (-f[0], f[1])):
+    for _, notice in sorted(found, key=lambda f: (-f[0], -f[1][3], f[1])):
         if all(notice[2] <= other[1] or other[2] <= notice[1] for other in best):
             best.append(notice)
     return sorted(best, key=lambda f: f[1])
