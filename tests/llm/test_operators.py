@@ -198,6 +198,15 @@ def test_license_notice_with_its_rarest_word_changed():
         assert text[found[1]:found[2]] == notice and found[3] == 11 / 12
 
 
+def test_full_license_texts_and_headers_are_found(spark):
+    stored = licenses.stored_texts()
+    names = sorted(stored)
+    texts = [f"{' '.join(words(i, 30))}\nCopyright 2020 Some Author\n{stored[n]}\n{' '.join(words(99, 30))}" for i, n in enumerate(names)]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {names[r["doc_id"]]: [n["license"] for n in r["notices"]] for r in got} == {n: [n.split()[0]] for n in names}
+    assert {"MIT text", "BSD-2-Clause text", "BSD-3-Clause text", "ISC text", "MPL-2.0 text", "LGPL-3.0 header", "AGPL-3.0 header"} <= set(names)
+
+
 def test_mix_meets_targets(docs, spark):
     rows = [(i, " ".join(words(i, 1 + i % 40)), "abcd"[min(3, i % 9)]) for i in range(400)]
     plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4)

@@ -11,6 +11,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as files_of
+from itertools import islice
 from math import ceil
 
 import pyarrow as pa
@@ -29,6 +31,12 @@ LEAST_COVERAGE = 0.85
 _WORD = re.compile(r"[a-z0-9]+")
 
 
+def stored_texts() -> dict[str, str]:
+    """Full texts and standard headers of common licenses, named by identifier and " text" or " header"."""
+    files = (f for f in (files_of("tickerlake.llm") / "license_texts").iterdir() if f.name.endswith(".txt"))
+    return {f.name.removesuffix(".txt").removesuffix(".header") + (" header" if ".header." in f.name else " text"): f.read_text(encoding="utf-8") for f in files}
+
+
 def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Positions of equal words, ascending in both lists."""
     out, spans = [], [(0, len(text), 0, len(template))]
@@ -83,7 +91,7 @@ def _core(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _passage(words: list[str], template: list[str], least: int, start: int, after: int) -> list[tuple[int, int]]:
     """Aligned positions of a notice that begins near ``start`` and after the word ``after``; empty if too few words agree."""
     best: list[tuple[int, int]] = []
-    for slack in (2, len(template) // 2 + 2):
+    for slack in (0, 2, len(template) // 2 + 2):
         low, high = max(after + 1, start - slack), start + len(template) + slack
         part = words[low:high] if high > low else []
         if (Counter(part) & Counter(template)).total() < least:
@@ -94,8 +102,10 @@ def _passage(words: list[str], template: list[str], least: int, start: int, afte
         if len(pairs) >= max(least, len(best) + 1) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
             best = [(low + i, j) for i, j in pairs]
         if len(best) == len(template):
-            break
-    return best
+            return best
+    # A repeated word may have given a wrong start, which cuts off an end of the notice: most pairs tell the right one.
+    right = Counter(i - j for i, j in best).most_common(1)[0][0] if best else start
+    return right != start and _passage(words, template, len(best) + 1, right, after) or best
 
 
 def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str, int, int, float]]:
@@ -112,7 +122,7 @@ def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str,
     found = []
     for name, template in templates.items():
         least = ceil(LEAST_COVERAGE * len(template))
-        if sum(w in present for w in template) < least:
+        if len(words) < least or any(islice((True for w in template if w not in present), len(template) - least, None)):
             continue
         if not places:
             places = [m.span() for m in _WORD.finditer(lowered)]
@@ -125,7 +135,7 @@ def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str,
             if pairs:
                 first, seen = pairs[0][0], pairs[-1][0]
                 between = seen + 1 - first - len(pairs)
-                found.append((len(pairs) - 2 * between, (name, places[first][0], places[seen][1], len(pairs) / len(template))))
+                found.append((len(pairs) - 2 * between, (name.partition(" ")[0], places[first][0], places[seen][1], len(pairs) / len(template))))
     best: list[tuple[str, int, int, float]] = []
     for _, notice in sorted(found, key=lambda f: (-f[0], -f[1][3], f[1])):
         if all(notice[2] <= other[1] or other[2] <= notice[1] for other in best):
@@ -133,14 +143,16 @@ def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str,
     return sorted(best, key=lambda f: f[1])
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """doc_id and the license notices of every document, in order of their place.
 
     ``notices`` is an array of (license, start, end, coverage); empty for a null
-    or empty text or one without notices.  The whole text is searched.  One row
+    or empty text or one without notices.  Templates are the short notices and
+    the stored texts unless given; what follows a space in a template's name is
+    no part of the license.  The whole text is searched.  One row
     is returned for each input row, repeated ones too.
     """
-    templates = {name: _WORD.findall(text.lower()) for name, text in notices.items()}
+    templates = {name: _WORD.findall(text.lower()) for name, text in (notices or {**NOTICES, **stored_texts()}).items()}
     kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())]))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
