@@ -18,10 +18,8 @@ def _with_text(docs: DataFrame, row: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
-    verdicts = quality.quality_verdicts(docs)
-    rejected = verdicts.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents that the quality rules reject, and lines that recur on a host."""
+    return _with_text(docs, quality.judged(docs).where("kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerlake.llm import fingerprints, licenses, line_templates, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node int, _id int, place string, size int"
@@ -118,6 +119,15 @@ def test_quality_finds_recurring_lines_but_not_copies(spark):
     assert got[60]["base_failed"] and got[61]["n_repeat_words"] == 120 and got[62]["kept"]
 
 
+def test_quality_takes_common_lines_of_the_host_out_of_the_text(spark):
+    menu, own = " ".join(words(905, 20)), [" ".join(words(i, 70)) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"\n{t}\n{menu}\n\nend {t[:9]}", "h") for i, t in enumerate(own)] + [(6, f"{own[0]}\n{menu}", "other")],
+                                 "doc_id long, text string, source string")
+    want = {i: f"\n{t}\n\nend {t[:9]}" for i, t in enumerate(own)} | {6: f"{own[0]}\n{menu}"}
+    assert {r["doc_id"]: r["text"] for r in quality.quality_verdicts(docs).where("kept").collect()} == want
+    assert {r["doc_id"]: r["text"] for r in corpus_pipeline.quality_rules(spark, docs, "").collect()} == want
+
+
 def test_recurring_templates_are_dropped(spark):
     rows = [(i, f"{' '.join(words(i, 9))}\nPage {i} of 99 printed on day {i * 7}\n{' '.join(words(500 + i, 8))}") for i in range(30)]
     rows += [(30, None), (31, ""), (32, "only line")]

@@ -11,7 +11,7 @@ short sentences that merely begin alike are no template.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.recurrence import copy_groups, recurring
+from tickerlake.llm.recurrence import copy_groups, recurring, without_lines
 from tickerlake.llm.workspace import Workspace
 
 LEADING_TOKENS = 3
@@ -61,9 +61,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
     lost = slim.join(common, "line", "left_semi").groupBy("id").agg(F.collect_set("number").alias("lost"))
     out = rows.join(space.keep(lost), "id", "left")
-    parts = F.split("text", "\n")
-    left = F.array_join(F.filter(parts, lambda line, at: ~F.array_contains("lost", at)), "\n")
-    return out.select("row", F.when(F.col("lost").isNull(), F.col("text")).otherwise(left).alias("text"),
-                      F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.coalesce(F.array_size("lost"), F.lit(0)).alias("n_dropped"))
+    return out.select("row", without_lines("text", "lost").alias("text"),
+                      F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"), F.coalesce(F.array_size("lost"), F.lit(0)).alias("n_dropped"))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.recurrence import copy_groups, recurring
+from tickerlake.llm.recurrence import copy_groups, recurring, without_lines
 from tickerlake.llm.words import SPACE, Texts, lists, mix, texts, windows
 from tickerlake.llm.workspace import Workspace
 
@@ -27,8 +27,8 @@ def _again(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return times[where] > 1, first[where] != np.arange(len(pairs))
 
 
-def _measure(chunk: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The five counts of each text; then row, hash and words of its distinct lines with a word."""
+def _measure(chunk: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The five counts of each text; then row, hash, words and number of its lines with a word."""
     starts, ends, rows = chunk.words()
     size = np.concatenate(([0], np.cumsum((chunk.data & 0xC0 != 0x80) & ~SPACE[chunk.data])))
     symbols = np.concatenate(([0], np.cumsum(_SYMBOL[chunk.data])))
@@ -46,49 +46,57 @@ def _measure(chunk: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np
     earlier = _again(line_row, chunk.hashes(line_start, line_end))[1]
     first_word = np.searchsorted(starts, line_start)
     plain = chunk.hashes(starts[first_word], ends[first_word + words - 1] if len(words) else line_end, lower=True)
+    breaks = np.concatenate(([0], np.cumsum(chunk.data == 10)))
+    number = breaks[line_start] - breaks[chunk.bounds[line_row]]
     return [chunk.per_row(rows), per_text(size), per_text(symbols), chunk.per_row(line_row[earlier]),
-            chunk.per_row(rows[repeated])], line_row, plain, words
+            chunk.per_row(rows[repeated])], line_row, plain, words, number
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, per_row, hashes, words = [np.zeros((5, 0), dtype=np.int64)], [], [], []
+        counts, per_row, hashes, words, at = [np.zeros((5, 0), dtype=np.int64)], [], [], [], []
         for chunk in texts(batch.column("text")):
-            made, row, plain, n = _measure(chunk)
-            counts.append(np.stack(made)), per_row.append(chunk.per_row(row)), hashes.append(plain), words.append(n)
+            made, row, plain, n, number = _measure(chunk)
+            counts.append(np.stack(made)), per_row.append(chunk.per_row(row)), hashes.append(plain), words.append(n), at.append(number)
         flat = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, dtype=kind)
         numbers = flat(per_row, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), *(pa.array(c.astype(np.int64)) for c in np.concatenate(counts, axis=1)),
-             lists(flat(hashes, np.uint64).view(np.int64), numbers, pa.int64()), lists(flat(words, np.int32), numbers, pa.int32())],
-            names=["row", *COUNTS, "lines", "line_words"])
+             lists(flat(hashes, np.uint64).view(np.int64), numbers, pa.int64()), lists(flat(words, np.int32), numbers, pa.int32()),
+             lists(flat(at, np.int32), numbers, pa.int32())],
+            names=["row", *COUNTS, "lines", "line_words", "line_numbers"])
 
 
-def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Judge every document: doc_id, five counts, base_failed, kept, and recurring_words.
+def judged(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Judge every document: the input row in ``row``, text, five counts, base_failed, kept, and recurring_words.
 
     Fails at once with fewer than 50 words or when over half its words stand in
-    repeated three-word windows.  Other documents are depleted, and not kept,
-    when over 60 % of their words are in lines that recur across independent
-    documents of the host (see ``recurring``).  A null text is empty; a null
-    host is a host of its own; repeated rows are judged alike and each is
-    returned.
+    repeated three-word windows.  Lines that recur across independent documents
+    of the host (see ``recurring``) are taken out of ``text``; a document that
+    loses over 60 % of its words is depleted, and not kept.  The counts are
+    those of the whole text.  A null text counts as empty; a null host is a host
+    of its own; repeated rows are judged alike and each is returned.
     """
     space = Workspace(docs.sparkSession, "quality")
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                   F.xxhash64(F.col("text").cast("string")).alias("copy"))
-    made = docs.select(row.alias("row"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _measured, "row struct<doc_id: long, host: string, copy: long>, " + ", ".join(f"{c} long" for c in COUNTS)
-        + ", lines array<long>, line_words array<int>")
-    made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words").withColumn("id", F.monotonically_increasing_id()))
-
-    groups = copy_groups(docs.select(F.xxhash64(F.col("text").cast("string")).alias("id"), "text")).withColumnRenamed("id", "copy")
-    common = recurring(made.join(groups, "copy").select("host", "group", F.explode("lines").alias("line")), ["host", "line"])
-    lines = made.select("id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    lost = lines.join(space.keep(common), ["host", "line"]).groupBy("id").agg(F.sum("words").alias("recurring_words"))
+    place, text = F.coalesce(F.col(host).cast("string"), F.lit("")), F.col("text").cast("string")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), place.alias("host"), F.xxhash64("doc_id", place, text).alias("id"))
+    made = rows.select(F.struct("id", "host").alias("row"), "text").mapInArrow(
+        _measured, "row struct<id: long, host: string>, " + ", ".join(f"{c} long" for c in COUNTS)
+        + ", lines array<long>, line_words array<int>, line_numbers array<int>")
+    made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words", "line_numbers"))
+
+    lines = made.select("id", "host", F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("l")).select(
+        "id", "host", F.col("l.lines").alias("line"), F.struct(F.col("l.line_numbers").alias("number"), F.col("l.line_words").alias("words")).alias("at"))
+    common = space.keep(recurring(lines.join(copy_groups(rows), "id"), ["host", "line"]))
+    lost = lines.join(common, ["host", "line"]).groupBy("id").agg(F.collect_set("at").alias("lost"))
+    counts = space.keep(made.select("id", *COUNTS).dropDuplicates(["id"]).join(lost, "id", "left"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    lost_words = F.coalesce("recurring_words", F.lit(0))
-    return made.join(lost, "id", "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"),
+    lost_words = F.coalesce(F.aggregate("lost.words", F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0))
+    return rows.join(counts, "id").select(
+        "row", without_lines("text", "lost.number").alias("text"), *COUNTS, failed.alias("base_failed"),
         (~failed & (100 * lost_words <= MOST_RECURRING_PERCENT * F.col("n_words"))).alias("kept"), lost_words.alias("recurring_words"))
+
+
+def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
+    """What ``judged`` finds, by doc_id, with the text that is left."""
+    return judged(docs, host).select(F.col("row.doc_id").cast("long").alias("doc_id"), *COUNTS, "base_failed", "kept", "recurring_words", "text")

@@ -1,6 +1,6 @@
 """Which lines recur across independent documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.near_duplicates import near_duplicates
@@ -25,3 +25,9 @@ def recurring(lines: DataFrame, key: list[str]) -> DataFrame:
     """
     counts = lines.select(*key, "group").distinct().groupBy(*key).agg(F.count("*").alias("n"))
     return counts.where(F.col("n") >= LEAST_DOCUMENTS).select(*key)
+
+
+def without_lines(text: str, numbers: str) -> Column:
+    """The text without the lines of the given numbers, from 0; unchanged where there are none."""
+    left = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(numbers, at))
+    return F.when(F.col(numbers).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
