@@ -81,6 +81,16 @@ def test_personal_data_rules(spark):
     assert got == {0: [("email", 9, 29), ("phone", 39, 56)], 1: [("ip", 5, 15)], 2: [("card", 5, 24)], 3: [], 4: [], 5: [], 6: [("email", 6, 12)]}
 
 
+def test_rare_private_data_is_found_among_many_dates(spark):
+    """All numbers and keys are made up for the test."""
+    private = {"reach us at (555) 010-9999 today": "(555) 010-9999", "ssn 000-12-3456": "000-12-3456", "account number: 0012345678": "0012345678",
+               "api_key=a1b2c3d4e5f6g7h8": "a1b2c3d4e5f6g7h8", "secret_key = 'q9w8e7r6t5y4u3'": "q9w8e7r6t5y4u3"}
+    rows = list(enumerate([*private, *(f"on 2020-{i % 12 + 1:02}-{i % 28 + 1:02} 10:00 and 2021-01-{i % 28 + 1:02}" for i in range(25_000))]))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("spans IS NOT NULL").collect()
+    got = {r["row"]["text"]: [r["row"]["text"][s["start"]:s["end"]] for s in r["spans"]] for r in found}
+    assert got == {text: [span] for text, span in private.items()}
+
+
 def test_token_counts_follow_the_best_segmentation():
     pieces = [("▁", -2.0), ("a", -3.0), ("b", -3.0), ("ab", -4.0), ("▁ab", -6.0), ("abb", -7.0), ("bb", -4.5)]
     counter = token_counts.PieceCounter(pieces)
