@@ -119,6 +119,16 @@ def test_fingerprints_compare_with_edit(docs):
     assert got[20]["near_edited"] > 0.15 > got[20]["near_next"]
 
 
+def test_anchors_tell_where_long_texts_match(spark):
+    shared, a, b = words(906, 300), words(907, 9000), words(908, 9000)
+    docs = spark.createDataFrame([(0, " ".join(a[:4000] + shared + a[4000:])), (1, " ".join(b[:700] + shared + b[700:]))], "doc_id long, text string")
+    found = {i: {r["anchor"]: r["word"] for r in fingerprints.anchor_rows(docs).where(F.col("doc_id") == i).collect()} for i in (0, 1)}
+    both = [(found[0][h], found[1][h]) for h in found[0].keys() & found[1].keys()]
+    assert len(both) > 100 and {x - y for x, y in both} == {3300} and min(both)[0] < 4010 and max(both)[0] > 4285
+    compared = {r["doc_id"]: {x["anchor"]: x["word"] for x in r["anchors"]} for r in fingerprints.compare_with_edits(docs).collect()}
+    assert compared == found
+
+
 def test_quality_finds_recurring_lines_but_not_copies(spark):
     banner = " ".join(words(99, 40))
     rows = [(i, banner + "\n" + " ".join(words(100 + i, 15)), "h") for i in range(20)]

@@ -2,8 +2,9 @@
 
 A window of four words is an anchor if its smallest inner word hash lies at
 either edge.  That depends on the window alone, so an edit elsewhere moves no
-anchor.  The fingerprint lists the smallest 64 anchor hashes in order; texts
-are compared by the share of the smallest anchors of both that they have in
+anchor.  All anchors with their positions tell where two texts match.  The
+fingerprint is a digest of them, the smallest 64 hashes in order; texts are
+compared by the share of the smallest anchors of both that they have in
 common, an estimate of the overlap of all their anchors.
 """
 
@@ -22,19 +23,34 @@ def _word_hashes(text: str) -> Column:
     return F.concat(start, F.transform(words, lambda w: F.xxhash64(w)), end)
 
 
-def _anchors(hashes: str) -> Column:
-    """Distinct anchor hashes of a list of word hashes, ascending."""
+def _anchors(hashes: Column) -> Column:
+    """All anchors of a list of word hashes, in order: hash, and number of the window's first word (-2 or -1 in the marks before the text)."""
     def anchor(first: Column, at: Column) -> Column:
         inner, last = [F.get(hashes, at + k) for k in range(1, WINDOW_WORDS - 1)], F.get(hashes, at + WINDOW_WORDS - 1)
-        return F.when(F.least(first, last) <= F.least(*inner), F.xxhash64(first, *inner, last))
+        return F.when(last.isNotNull() & (F.least(first, last) <= F.least(*inner)), F.struct(F.xxhash64(first, *inner, last).alias("anchor"), (at - 2).alias("word")))
 
-    return F.array_sort(F.array_distinct(F.array_compact(F.transform(hashes, anchor))))
+    return F.array_compact(F.transform(hashes, anchor))
+
+
+def _digest(anchors: Column) -> Column:
+    return F.slice(F.array_sort(F.array_distinct(anchors.getField("anchor"))), 1, FINGERPRINT_SIZE)
+
+
+def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add all anchors of a text column as an array of (anchor, word); null is an empty text."""
+    # The hashes are a lambda's argument, so that they are worked out once for a text and not once for each window.
+    return rows.withColumn(name, F.transform(F.array(_word_hashes(F.coalesce(F.col(text), F.lit("")))), _anchors)[0])
+
+
+def anchor_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, anchor and word: a row for every anchor of every text, to be joined on ``anchor`` for places where texts match."""
+    made = with_anchors(docs.select("doc_id", F.col("text").cast("string").alias("text")), "text", "anchors")
+    return made.select("doc_id", F.inline("anchors"))
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column as ascending longs; null is an empty text."""
-    rows = rows.withColumn("_hashes", _word_hashes(F.coalesce(F.col(text), F.lit(""))))
-    return rows.withColumn(name, F.slice(_anchors("_hashes"), 1, FINGERPRINT_SIZE)).drop("_hashes")
+    return with_anchors(rows, text, "_anchors").withColumn(name, _digest(F.col("_anchors"))).drop("_anchors")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -53,7 +69,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The next document has the next lower doc_id, after the lowest the highest.
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next.  Null is an empty text.  Rows that share a
+    near_edited, near_next, and all anchors of the text with their positions.  Null is an empty text.  Rows that share a
     doc_id, or have none (they come last), follow by text.
     """
     space = Workspace(docs.sparkSession, "fingerprints")
@@ -72,17 +88,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     made = rows.dropDuplicates(["hash"]).drop("doc_id").join(plan, "hash")
     made = with_fingerprint(made, "text", "fingerprint").select("text", "fingerprint", F.explode("places").alias("p"))
-    half = F.floor(F.col("p.n_chars") / 2).cast("int")
     own = F.struct(F.col("p.place").alias("at"), F.lit(0).alias("given"), "p.doc_id", "p.n_chars",
-                   F.substring("text", F.lit(1), F.col("p.n_chars").cast("int") - half).alias("piece"), "fingerprint")
+                   F.col("text").alias("piece"), "fingerprint")
     given = F.struct(F.col("p.taker").alias("at"), F.lit(1).alias("given"), "p.doc_id", "p.n_chars",
                      F.substring("text", F.lit(1), F.col("p.room")).alias("piece"), "fingerprint")
     pieces = made.select(F.explode(F.array(own, given)).alias("x")).select("x.*")
     both = Window.partitionBy("at").orderBy("given")
     pairs = pieces.select("*", F.lead("piece").over(both).alias("end"), F.lead("fingerprint").over(both).alias("next"))
-    pairs = pairs.where("given = 0").withColumn("edited", F.concat("piece", "end"))
+    pairs = pairs.where("given = 0").withColumn("edited", F.concat(
+        F.substring("piece", F.lit(1), F.ceil(F.col("n_chars") / 2).cast("int")), "end"))
+    pairs = with_anchors(pairs, "piece", "anchors")
     pairs = with_fingerprint(pairs, "edited", "edited_fingerprint")
     return pairs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("fingerprint").alias("fingerprint"),
         as_text("edited_fingerprint").alias("edited_fingerprint"), likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness("fingerprint", "next").alias("near_next"))
+        likeness("fingerprint", "next").alias("near_next"), "anchors")
