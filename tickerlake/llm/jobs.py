@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import fingerprints, licenses, line_templates, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts
+from tickerlake.llm import embedding_neighbours, fingerprints, licenses, line_templates, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix of sources takes from every document."""
     plan = mixing.mix_sources(_documents(spark, tables_dir))
     return plan.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of the same label whose cosine is 0.93 or more."""
+    return embedding_neighbours.near_duplicate_embeddings(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))

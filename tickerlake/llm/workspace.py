@@ -64,3 +64,17 @@ def with_running_amount(ordered: DataFrame, amount: Column) -> DataFrame:
     earlier = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     own = F.coalesce(F.sum(amount.cast("long")).over(earlier), F.lit(0))
     return ordered.withColumn("before", F.col("_amount_before") + own)
+
+
+def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column, most: int = 100_000) -> DataFrame:
+    """Inner join of rows with a table that has each key once and tells its number of rows in ``copies``.
+
+    A key with over ``most`` rows is dealt to several tasks by ``spread``, a
+    column that tells its rows apart, and its table row goes to each of them.
+    There is at most one such key for every ``most`` rows, which bounds what is
+    broadcast: 30 bytes for every 100,000 rows.
+    """
+    heavy = table.where(F.col("copies") > most).select(*keys, F.ceil(F.col("copies") / most).cast("long").alias("_parts"))
+    dealt = rows.join(F.broadcast(heavy), keys, "left").withColumn("_part", F.coalesce(F.pmod(F.xxhash64(spread), "_parts"), F.lit(0))).drop("_parts")
+    parts = F.when(F.col("copies") > most, F.ceil(F.col("copies") / most).cast("long")).otherwise(1)
+    return dealt.join(table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))), [*keys, "_part"]).drop("_part")
