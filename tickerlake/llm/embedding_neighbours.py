@@ -204,7 +204,9 @@ def _meetings(space: Workspace, guests: DataFrame, hosts: DataFrame, least_cosin
     own = lambda many: F.array(F.pmod(F.xxhash64("rank", "id"), many).cast("int"))
     tiles = rows.join(space.keep(parts), cell).withColumn("host_part", F.explode(F.when(hosting, own("hosts")).otherwise(every("hosts"))))
     tiles = tiles.withColumn("guest_part", F.explode(F.when(hosting, every("guests")).otherwise(own("guests"))))
-    return space.keep(tiles.groupBy(*cell, "host_part", "guest_part").applyInArrow(_met(least_cosine), "kind string, a long, b long, n long"))
+    tile = [*cell, "host_part", "guest_part"]
+    # Dealt anew: Spark would otherwise leave all tiles of a crowded cell in the task that joined the cell.
+    return space.keep(tiles.repartition(*tile).groupBy(*tile).applyInArrow(_met(least_cosine), "kind string, a long, b long, n long"))
 
 
 def _balls(space: Workspace, placed: DataFrame, size: int, least_cosine: float) -> tuple[DataFrame, DataFrame]:
