@@ -1,7 +1,12 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.rows import D, m, market_rows
-from tickerlake.operators import quarantine
+from tickerlake.operators import quarantine, silver
+from tickerlake.plans import lakehouse_jobs, recovery
+from tickerlake.sources import quarantine_store, silver_store
+from tickerlake.sources.lakehouse import Lakehouse
 
 
 def test_reasons_and_no_row_lost(spark):
@@ -45,3 +50,22 @@ def test_reason_counts(spark):
     out = {(r["ingestion_date"].day, r["rejected_rows"], r["distinct_rows"])
            for r in quarantine.reason_counts(rejected, "market_data").collect()}
     assert out == {(21, 2, 1), (22, 1, 1)}
+
+
+def test_quarantine_table_holds_each_row_once_until_a_fix_releases_it(spark, scratch):
+    """All rows and corrections are made up for the test."""
+    lake, now = Lakehouse(f"{scratch}/lake"), "2026-05-02T02:00:00Z"
+    day, at = dt.date(2026, 4, 21), dt.datetime(2026, 4, 25)
+    rows = market_rows(spark, [m(1, 10, None, 5.0, venue="V"), m(1, 10, None, 5.0, venue="V"), m(2, 10, " ", 6.0, day=None), m(3, 10, "ok", 1.0), m(4, 10, "", 7.0)])
+    columns = "fix_id long, arrival_seq long, symbol string, price double, volume long, price_date date, source_system string, extracted_at string, fixed_at timestamp"
+    fix = lambda i, seq, symbol, when: (i, seq, symbol, 9.0, 1, day, None, "2026-04-21T20:00:00Z", when)
+    fixes = spark.createDataFrame([fix(1, 1, "", at), fix(2, 1, "new.a", at), fix(3, 4, "x", at), fix(4, 4, None, at + dt.timedelta(1)), fix(5, 3, "y", at)], columns)
+    for _ in range(2):  # the second round loads and corrects the same again
+        lakehouse_jobs.upsert_market_window(spark, lake, rows, None, None, now)
+        recovery.apply_market_fixes(spark, lake, fixes, now)
+        held = {r["arrival_seq"]: r for r in quarantine_store.held(spark, lake).collect()}
+        assert {i: (r["quarantine_reason"], r["fix_attempts"], r["last_fixed_at"]) for i, r in held.items()} == {
+            2: ("missing:symbol,price_date", 0, None), 4: ("missing:symbol", 2, at + dt.timedelta(1))}
+        assert quarantine_store.read(spark, lake).count() == 3 and '"price":7.0' in held[4]["payload"]
+        prices = silver_store.read_public(spark, lake.silver("silver_prices"), silver.MARKET).collect()
+        assert sorted((r["symbol"], r["close_price"], r["venue"]) for r in prices) == [("NEW-A", 9.0, "V"), ("OK", 1.0, None)]

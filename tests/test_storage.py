@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.rows import D, m, market_rows, silver_rows
 from tickerlake import schemas
 from tickerlake.operators import maintenance, silver
-from tickerlake.sources import bronze, catalog, silver_store
+from tickerlake.sources import bronze, catalog, quarantine_store, silver_store
 from tickerlake.sources.lakehouse import Lakehouse
 from tickerlake.streaming import incremental
 
@@ -37,7 +37,7 @@ def test_upsert_on_disk_touches_only_its_partitions_and_is_idempotent(spark, scr
     feed = market_rows(spark, [m(1, 20260410, "a", price=9.0, day=D(2026, 4, 2), venue="V"),
                                m(2, 20260410, "c", price=5.0, day=D(2026, 4, 3))])
     batch, _ = silver.market_batch(feed, E)
-    assert silver_store.upsert(spark, batch, path, silver.MARKET, f"{scratch}/st1") == [D(2026, 4, 2), D(2026, 4, 3)]
+    assert silver_store.upsert(spark, batch, path, silver.MARKET, f"{scratch}/st1") == silver_store.Upserted([D(2026, 4, 2), D(2026, 4, 3)], 1, 1)
     first = sorted(map(tuple, silver_store.read_public(spark, path, silver.MARKET).collect()), key=repr)
     assert {k: v for k, v in digest(path).items() if k.startswith("price_date=2026-04-01")} == untouched
     silver_store.upsert(spark, batch, path, silver.MARKET, f"{scratch}/st2")
@@ -103,7 +103,7 @@ def test_streaming_equals_one_batch_upsert(spark, scratch):
     # restart on the same checkpoint rereads nothing and changes nothing
     again = incremental.incremental_silver_market(spark, src, lake, f"{scratch}/ckpt", E, schemas.MARKET_FEED)
     assert sorted(map(tuple, again.collect()), key=repr) == expected
-    quarantined = spark.read.json(lake.quarantine("market_data"))
+    quarantined = quarantine_store.held(spark, lake)
     assert quarantined.count() == 1
 
 
@@ -141,7 +141,7 @@ def test_retried_micro_batch_changes_nothing(spark, scratch):
     write(second, 1)   # the same micro-batch delivered again
     after = sorted(map(tuple, silver_store.read_public(spark, lake.silver("silver_prices"), silver.MARKET).collect()), key=repr)
     assert before == after and [r[2] for r in after] == [3.0]
-    assert spark.read.json(lake.quarantine("market_data")).count() == 2
+    assert sorted(r["arrival_seq"] for r in quarantine_store.held(spark, lake).collect()) == [2, 4]
 
 
 def test_merge_input_reads_only_touched_partitions(spark, scratch):

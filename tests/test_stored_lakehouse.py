@@ -9,7 +9,7 @@ from tests.rows import filing_rows, m, market_rows
 from tickerlake import schemas
 from tickerlake.functions.times import utc_text
 from tickerlake.operators import ordering, silver
-from tickerlake.plans import lakehouse_jobs, recovery
+from tickerlake.plans import lakehouse_jobs, marts, recovery
 from tickerlake.sources import bronze
 from tickerlake.sources.lakehouse import Lakehouse
 
@@ -73,7 +73,7 @@ def test_failed_checks_leave_published_marts(spark, scratch, monkeypatch):
 
     def run(rows):
         recovery.daily_pipeline(spark, lake, market_rows(spark, rows), filings, None, universe, rules, NOW)
-        return [r["ticker"] for r in spark.read.parquet(lake.gold("security_master")).collect()]
+        return [r["ticker"] for r in marts.gold_tables(spark, lake).read(marts.MASTER).collect()]
 
     assert run([m(1, 10, "AB", 5.0)]) == ["AB"]
     assert run([m(2, 20, "CD", None)]) == ["AB"]

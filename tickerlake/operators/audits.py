@@ -49,7 +49,7 @@ def rerun_duplicates(df: DataFrame, dataset: str) -> DataFrame:
 
 
 def price_corrections(market: DataFrame) -> DataFrame:
-    """Keys whose delivered price changed across deliveries, with first and final values.
+    """Keys whose delivered price changed across deliveries, with first and final values; blank symbols are no keys.
 
     first_price comes from the lowest (batch_seq, arrival_seq); final_price from
     the highest batch_seq, then lowest arrival_seq.  Both are picked with
@@ -58,7 +58,7 @@ def price_corrections(market: DataFrame) -> DataFrame:
     rows = market.select(
         conform_ticker("symbol").alias("symbol"), "price_date", "batch_seq", "arrival_seq",
         F.coalesce(F.col("price"), F.col("close_price")).alias("price"),
-    ).where(F.col("symbol").isNotNull() & F.col("price_date").isNotNull() & F.col("price").isNotNull())
+    ).where((F.col("symbol") != "") & F.col("price_date").isNotNull() & F.col("price").isNotNull())
     agg = rows.groupBy("symbol", "price_date").agg(
         F.min(F.struct("batch_seq", "arrival_seq", "price")).alias("_first"),
         F.max(F.struct(F.col("batch_seq"), (-F.col("arrival_seq")).alias("neg_arrival"), F.col("price"))).alias("_final"),

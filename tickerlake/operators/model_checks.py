@@ -65,10 +65,38 @@ MODEL_RULES = [
     ("coverage_summary", "latest_market_extract_at", "not_null", None),
 ]
 
+# What must hold before the Gold tables replace the published ones.
+GOLD_RULES = [
+    ("gold_security_master", "ticker", "not_null", None),
+    ("gold_security_master", "ticker", "unique", None),
+    ("gold_security_master", "close_price", "not_null", None),
+    ("gold_security_master", "trade_volume", "not_null", None),
+    ("gold_security_master", "market_extracted_at", "not_null", None),
+    ("gold_security_master", "coverage_status", "not_null", None),
+    ("gold_security_master", "coverage_status", "accepted_values", COVERAGE_STATUSES),
+    ("gold_security_coverage_summary", "sector", "not_null", None),
+    ("gold_security_coverage_summary", "region", "not_null", None),
+    ("gold_security_coverage_summary", "coverage_status", "not_null", None),
+    ("gold_security_coverage_summary", "coverage_status", "accepted_values", COVERAGE_STATUSES),
+    ("gold_security_coverage_summary", "security_count", "not_null", None),
+    ("gold_security_coverage_summary", "total_trade_volume", "not_null", None),
+    ("gold_security_coverage_summary", "average_close_price", "not_null", None),
+    ("gold_security_coverage_summary", "latest_market_extract_at", "not_null", None),
+]
+
 MODEL_RULE_ID_BASE = 1000
 
 
 def model_rules(spark: SparkSession) -> DataFrame:
     """The model checks as a rules table (ids from 1001), shaped like ``quality_rules``."""
-    rows = [(MODEL_RULE_ID_BASE + i, t, c, k, v) for i, (t, c, k, v) in enumerate(MODEL_RULES, start=1)]
+    return _numbered(spark, MODEL_RULES)
+
+
+def gold_rules(spark: SparkSession) -> DataFrame:
+    """The checks that gate publishing, in the same shape."""
+    return _numbered(spark, GOLD_RULES)
+
+
+def _numbered(spark: SparkSession, rules: list) -> DataFrame:
+    rows = [(MODEL_RULE_ID_BASE + i, t, c, k, v) for i, (t, c, k, v) in enumerate(rules, start=1)]
     return spark.createDataFrame(rows, schemas.QUALITY_RULES)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.functions import conform_ticker
+
 MARKET_REQUIRED = ("symbol", "price_date")
 FILINGS_REQUIRED = ("cik", "filing_url", "filing_date", "form_type")
 REASON_PREFIX = "missing:"
@@ -83,3 +85,24 @@ def sample(rejected: DataFrame, k: int, columns: Sequence[str]) -> DataFrame:
     )
     totals = rejected.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("reason_total"))
     return first_k.join(totals, "quarantine_reason", "inner")
+
+
+def decide_fixes(held: DataFrame, fixes: DataFrame) -> DataFrame:
+    """What corrections make of quarantined market rows: one row for each that has any.
+
+    ``held`` has arrival_seq, ingestion_date and payload (the delivered row as
+    JSON).  The latest fix decides, among equal times the higher fix_id.  It
+    releases its row if its symbol and price date are there; else the row stays,
+    with the reason judged on that fix.  Returns arrival_seq, ingestion_date,
+    quarantine_reason (null if released), fix_attempts, last_fixed_at, and the
+    corrected row in the shape of a raw extract, with its original run.
+    """
+    values = ["symbol", "price", "volume", "price_date", "source_system", "extracted_at"]
+    latest = fixes.groupBy("arrival_seq").agg(
+        F.max(F.struct("fixed_at", "fix_id", *values)).alias("fix"), F.count("*").alias("fix_attempts"))
+    symbol = conform_ticker(F.col("fix.symbol"))
+    reason = reason_expr([("symbol", symbol.isNull() | (symbol == "")), ("price_date", F.col("fix.price_date").isNull())])
+    delivered = F.from_json("payload", "batch_seq long, venue string")
+    return held.select("arrival_seq", "ingestion_date", delivered.alias("delivered")).join(latest, "arrival_seq").select(
+        "arrival_seq", "ingestion_date", reason.alias("quarantine_reason"), "fix_attempts", F.col("fix.fixed_at").alias("last_fixed_at"),
+        "delivered.*", *(f"fix.{v}" for v in values))

@@ -6,11 +6,12 @@ earliest arrival).  The merge replaces a stored row unless the stored row comes
 from a newer run, inserts new keys and never deletes.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.functions import conform_cik_or_null, conform_ticker, strip_ws, utc_text
 from tickerlake.operators import quarantine
@@ -36,16 +37,33 @@ ORDER_COLUMN = "arrival_seq"
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """What differs between the two feeds."""
+    """What differs between the stored tables.
+
+    The partition column must follow from the merge key, so that a key never
+    changes partition: it is a key column itself, or ``partition_value``
+    derives it from one.
+    """
 
     name: str
     keys: tuple[str, ...]
     columns: list[str]
     partition_column: str
+    partition_value: Callable[[], Column] | None = None
+
+    def with_partition(self, df: DataFrame) -> DataFrame:
+        return df if self.partition_value is None else df.withColumn(self.partition_column, self.partition_value())
 
 
 MARKET = DatasetSpec("market_data", MARKET_KEYS, MARKET_COLUMNS, "price_date")
 FILINGS = DatasetSpec("sec_submissions", FILINGS_KEYS, FILINGS_COLUMNS, "filing_date")
+#: Filings are sparse: a folder per month instead of one per day.
+FILINGS_BY_MONTH = replace(FILINGS, columns=[*FILINGS_COLUMNS, "filing_month"], partition_column="filing_month",
+                           partition_value=lambda: F.date_format("filing_date", "yyyy-MM"))
+#: Columns of raw extracts and Bronze records that Silver shapes; others are new to it and pass as they are.
+SHAPED_COLUMNS = {
+    "arrival_seq", "batch_seq", "ingestion_date", "symbol", "price", "volume", "close_price", "trade_volume", "price_date",
+    "cik", "ticker", "filing_url", "form_type", "filing_date", "source_system", "extracted_at", "venue",
+}
 
 
 def execution_text(execution_time: str) -> Column:
@@ -58,6 +76,11 @@ def _first_present(df: DataFrame, *names: str) -> Column:
     return F.coalesce(*[F.col(n) for n in names if n in df.columns])
 
 
+def new_columns(df: DataFrame) -> list[str]:
+    """Columns that a producer sends and Silver doesn't know."""
+    return [c for c in df.columns if c not in SHAPED_COLUMNS]
+
+
 def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFrame]:
     """Shape raw market rows into a deduplicated Silver batch.
 
@@ -67,6 +90,7 @@ def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFra
     ``close_price``), ``volume`` (else ``trade_volume``), default the source to
     'market_api' and carry UTC ``extracted_at`` text.  Raw extracts have both
     pairs of price and volume columns, Bronze records one; either is accepted.
+    Columns that Silver doesn't know pass under their own names and types.
     """
     conformed = conform_ticker("symbol")
     tagged = quarantine.tag_missing(df, quarantine.MARKET_REQUIRED, {"symbol": conformed})
@@ -83,6 +107,7 @@ def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFra
         F.col("batch_seq"),
         venue.alias("venue"),
         F.col("arrival_seq"),
+        *new_columns(df),
     )
     # Times are converted after deduplication, so only surviving rows are parsed.
     return latest_version(shaped, MARKET_KEYS).withColumn("extracted_at", utc_text("extracted_at")), rejected
@@ -91,13 +116,13 @@ def market_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFra
 def filings_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFrame]:
     """Shape raw filing rows into a deduplicated Silver batch keyed by (cik, filing_date, form_type).
 
-    CIK and form type are stripped; a blank CIK becomes null and a short one is
+    CIK and form type are stripped; blank ones become null and a short CIK is
     zero-padded.  Rows with null cik, filing_date or form_type are rejected.
     Tickers are conformed, the source defaults to 'sec_submissions' and
     ``extracted_at`` becomes UTC text.  Form type case is kept.
     """
     cik = conform_cik_or_null("cik")
-    form = strip_ws("form_type")
+    form = F.nullif(strip_ws("form_type"), F.lit(""))
     keyed = df.withColumn("_cik", cik).withColumn("_form", form)
     flags = [
         ("cik", F.col("_cik").isNull()),
@@ -117,33 +142,38 @@ def filings_batch(df: DataFrame, execution_time: str) -> tuple[DataFrame, DataFr
         execution_text(execution_time).alias("processing_timestamp"),
         F.col("batch_seq"),
         F.col("arrival_seq"),
+        *new_columns(df),
     )
     deduped = latest_version(shaped, FILINGS_KEYS).withColumn("extracted_at", utc_text("extracted_at"))
     return deduped, rejected.drop("_cik", "_form")
 
 
-def align_schemas(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Evolve schemas so both frames have the same columns in the same order.
+def evolved_schema(table: T.StructType, batch: T.StructType) -> T.StructType:
+    """The table's columns, then those that only the batch has.
 
-    New columns on either side are added as nulls (old rows read null).  A
-    column present on both sides with different types is a conflict and
+    A column present on both sides with different types is a conflict and
     raises ``TypeError`` rather than silently casting.
     """
-    t_types = {f.name: f.dataType for f in target.schema.fields}
-    b_types = {f.name: f.dataType for f in batch.schema.fields}
-    for name in t_types.keys() & b_types.keys():
-        if t_types[name] != b_types[name]:
-            raise TypeError(
-                f"column {name!r} is {t_types[name].simpleString()} in the table "
-                f"but {b_types[name].simpleString()} in the batch"
-            )
-    order = list(t_types) + [n for n in b_types if n not in t_types]
-    t = target.select(*[F.col(n) if n in t_types else F.lit(None).cast(b_types[n]).alias(n) for n in order])
-    b = batch.select(*[F.col(n) if n in b_types else F.lit(None).cast(t_types[n]).alias(n) for n in order])
-    return t, b
-
-
-def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    known = {f.name: f.dataType for f in table.fields}
+    for field in batch.fields:
+        if field.name in known and known[field.name] != field.dataType:
+            raise TypeError(f"column {field.name!r} is {known[field.name].simpleString()} in the table "
+                            f"but {field.dataType.simpleString()} in the batch")
+    fields = [*table.fields, *(f for f in batch.fields if f.name not in known)]
+    return T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+
+
+def align_schemas(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both frames the same columns in the same order; what a side lacks is null there."""
+    fields = evolved_schema(target.schema, batch.schema).fields
+    return tuple(df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+                 for df in (target, batch))
+
+
+INSERTED, REPLACED = "inserted", "replaced"
+
+
+def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], change_column: str | None = None) -> DataFrame:
     """Upsert a deduplicated batch into a target on ANDed equality of ``keys``.
 
     A batch row replaces the stored row unless the stored row has a higher
@@ -151,7 +181,8 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     rows are inserted; stored rows are never deleted.  Null keys never match.
     Running the same batch twice gives the same table.  Both sides are
     partitioned on the keys by one shuffle each; each key has at most one row
-    per side, so no key can be skewed.
+    per side, so no key can be skewed.  ``change_column`` tells what became of
+    each row's key: 'inserted', 'replaced' or null if it stayed as it was.
     """
     target, batch = align_schemas(target, batch)
     columns = target.columns
@@ -182,9 +213,10 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     else:
         newer_or_same = newer_or_same | (bb == tb)
     take_batch = F.col("_b").isNotNull() & (F.col("_t").isNull() | newer_or_same)
-    return joined.select(
-        *[F.when(take_batch, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in columns]
-    )
+    out = [F.when(take_batch, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in columns]
+    if change_column:
+        out.append(F.when(take_batch, F.when(F.col("_t").isNull(), INSERTED).otherwise(REPLACED)).alias(change_column))
+    return joined.select(*out)
 
 
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -215,5 +247,6 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], column
 
 
 def public_columns(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The table's published columns, in order (storage-only columns dropped)."""
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in spec.columns])
+    """The table's published columns in order, then those it has gained since (storage-only columns dropped)."""
+    gained = [c for c in df.columns if c not in spec.columns and c != ORDER_COLUMN]
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in spec.columns], *gained)

@@ -5,8 +5,6 @@ none is given a fresh one is created under the session's checkpoint folder,
 so concurrent or repeated runs never share files.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from tickerlake import schemas
 from tickerlake.operators import audits, maintenance, quarantine, silver
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import merged_prices, table
-from tickerlake.sources import bronze, catalog, silver_store
-from tickerlake.sources.lakehouse import Lakehouse, write_table
+from tickerlake.sources import bronze, catalog, quarantine_store, silver_store
+from tickerlake.sources.lakehouse import Lakehouse, catalog_suffix, write_table
 from tickerlake.sources.sinks import write_quarantine
 
 SILVER_PRICES = "silver_prices"
@@ -26,11 +24,6 @@ def _lake(spark: SparkSession, lake: Lakehouse | None) -> Lakehouse:
     return lake or Lakehouse.for_session(spark)
 
 
-def load_label(start, end) -> str:
-    """Name of one load, used for its quarantine partition."""
-    return f"{start or 'first'}_{end or 'last'}"
-
-
 def bronze_market_landing(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Land every market extract in Bronze and return what a read-back of the folder gives."""
     lake = _lake(spark, lake)
@@ -54,26 +47,21 @@ def bronze_window_scan(spark: SparkSession, tables_dir: str, start: str = settin
     return bronze.window(table(spark, tables_dir, "market_feed"), start, end)
 
 
-def _suffix(lake: Lakehouse) -> str:
-    """Catalog suffix unique to one lakehouse root (a hash of its full path)."""
-    return hashlib.sha1(lake.root.rstrip("/").encode()).hexdigest()[:12]
-
-
 def upsert_market_window(spark: SparkSession, lake: Lakehouse, feed: DataFrame, start, end,
-                         execution_time: str) -> list:
+                         execution_time: str) -> silver_store.Upserted:
     """Quarantine, curate and merge one ingestion window of raw market rows into Silver."""
     rows = bronze.window(feed, start, end)
     batch, rejected = silver.market_batch(rows, execution_time)
-    write_quarantine(rejected, lake.quarantine("market_data"), execution_time, load_label(start, end))
+    quarantine_store.hold(spark, lake, "market_data", rejected, execution_time)
     return silver_store.upsert(spark, batch, lake.silver(SILVER_PRICES), silver.MARKET, lake.staging("market-upsert"))
 
 
 def upsert_filings_window(spark: SparkSession, lake: Lakehouse, feed: DataFrame, start, end,
-                          execution_time: str) -> list:
+                          execution_time: str) -> silver_store.Upserted:
     """Quarantine, curate and merge one ingestion window of raw filing rows into Silver."""
     rows = bronze.window(feed, start, end)
     batch, rejected = silver.filings_batch(rows, execution_time)
-    write_quarantine(rejected, lake.quarantine("sec_submissions"), execution_time, load_label(start, end))
+    quarantine_store.hold(spark, lake, "sec_submissions", rejected, execution_time)
     return silver_store.upsert(spark, batch, lake.silver(SILVER_FILINGS), silver.FILINGS, lake.staging("filings-upsert"))
 
 
@@ -85,12 +73,12 @@ def seed_silver_prices(spark: SparkSession, tables_dir: str, lake: Lakehouse) ->
 
 
 def register_bronze_market(spark: SparkSession, lake: Lakehouse) -> str:
-    return catalog.register_table(spark, f"bronze_{_suffix(lake)}.market_data", lake.bronze("market_data"), fmt="json",
+    return catalog.register_table(spark, f"bronze_{catalog_suffix(lake)}.market_data", lake.bronze("market_data"), fmt="json",
                                   partitioned=True, schema=bronze.BRONZE_MARKET, partition_column=bronze.PARTITION_COLUMN)
 
 
 def register_silver(spark: SparkSession, lake: Lakehouse, name: str) -> str:
-    return catalog.register_table(spark, f"silver_{_suffix(lake)}.{name}", lake.silver(name), partitioned=True)
+    return catalog.register_table(spark, f"silver_{catalog_suffix(lake)}.{name}", lake.silver(name), partitioned=True)
 
 
 def silver_market_upsert(spark: SparkSession, tables_dir: str, start: str | None = settings.WINDOW_START,
@@ -119,7 +107,7 @@ def silver_full_refresh(spark: SparkSession, tables_dir: str, execution_time: st
     lake = _lake(spark, lake)
     seed_silver_prices(spark, tables_dir, lake)
     batch, rejected = silver.market_batch(table(spark, tables_dir, "market_feed"), execution_time)
-    write_quarantine(rejected, lake.quarantine("market_data"), execution_time, "full_refresh")
+    quarantine_store.hold(spark, lake, "market_data", rejected, execution_time)
     silver_store.replace(spark, batch, lake.silver(SILVER_PRICES), silver.MARKET, lake.staging("full-refresh"))
     return silver_store.read_public(spark, lake.silver(SILVER_PRICES), silver.MARKET)
 
@@ -147,7 +135,7 @@ def universe_load(spark: SparkSession, tables_dir: str, lake: Lakehouse | None =
     lake = _lake(spark, lake)
     path = lake.silver("security_universe")
     write_table(table(spark, tables_dir, "security_universe"), path)
-    name = catalog.register_table(spark, f"silver_{_suffix(lake)}.security_universe", path)
+    name = catalog.register_table(spark, f"silver_{catalog_suffix(lake)}.security_universe", path)
     return spark.table(name).select(*schemas.SECURITY_UNIVERSE.fieldNames())
 
 

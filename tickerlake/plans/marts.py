@@ -1,12 +1,16 @@
 """Jobs that build the Gold marts from Silver prices, curated filings and the universe."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerlake.operators import marts
+from tickerlake.operators import marts, model_checks, quality
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import silver_filings, table
 from tickerlake.sources import catalog
-from tickerlake.sources.lakehouse import Lakehouse, write_table
+from tickerlake.sources.lakehouse import Lakehouse, catalog_suffix, write_table
+from tickerlake.sources.published import PublishedTables
 
 
 def _sources(spark: SparkSession, tables_dir: str, execution_time: str):
@@ -87,26 +91,75 @@ def approx_sector_price_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return marts.price_quantiles(table(spark, tables_dir, "silver_prices"), table(spark, tables_dir, "security_universe"))
 
 
-def rebuild_gold(spark: SparkSession, lake: Lakehouse, prices: DataFrame, filings: DataFrame,
-                 universe: DataFrame) -> dict[str, DataFrame]:
-    """Rebuild master, enriched and summary tables from staged views.
+MASTER, ENRICHED, SUMMARY = "gold_security_master", "gold_security_enriched", "gold_security_coverage_summary"
+
+
+@dataclass(frozen=True)
+class GoldCandidates:
+    """The Gold tables that one run built, beside the published ones."""
+
+    version: str
+    tables: dict[str, DataFrame]
+
+
+def gold_tables(spark: SparkSession, lake: Lakehouse) -> PublishedTables:
+    """The published Gold tables of a lakehouse; they are also named views in a database of their own."""
+    return PublishedTables(spark, lake.gold("marts"), f"gold_{catalog_suffix(lake)}")
+
+
+def build_gold(spark: SparkSession, lake: Lakehouse, prices: DataFrame, filings: DataFrame, universe: DataFrame) -> GoldCandidates:
+    """Build master, enriched and summary tables from staged views, without touching the published ones.
 
     Staged inputs are exposed as temporary views (cheap, recomputed on use);
-    the intermediate and mart tables are written in full, each from the
-    stored previous one so no plan is computed twice.
+    each table is built from the stored one before it, so no plan is computed
+    twice.
     """
     catalog.materialize(spark, marts.stage_market(prices), "staged_market", catalog.VIEW)
     catalog.materialize(spark, marts.stage_filings(filings), "staged_filings", catalog.VIEW)
-    master = publish(spark, master_frame(prices, filings), lake.gold("security_master"))
-    enriched = publish(spark, marts.security_enriched(master, universe), lake.gold("security_enriched"))
-    summary = publish(spark, marts.coverage_summary(enriched), lake.gold("coverage_summary"))
-    return {"security_master": master, "security_enriched": enriched, "coverage_summary": summary}
+    store = gold_tables(spark, lake)
+    version = store.new_version()
+    master = store.stage(master_frame(prices, filings), MASTER, version)
+    enriched = store.stage(marts.security_enriched(master, universe), ENRICHED, version)
+    summary = store.stage(marts.coverage_summary(enriched), SUMMARY, version)
+    return GoldCandidates(version, {MASTER: master, ENRICHED: enriched, SUMMARY: summary})
+
+
+def publish_gold(spark: SparkSession, lake: Lakehouse, built: GoldCandidates, execution_time: str) -> None:
+    """Replace all published Gold tables by those of one run, in one step."""
+    gold_tables(spark, lake).publish(sorted(built.tables), built.version, execution_time)
+
+
+def rebuild_gold(spark: SparkSession, lake: Lakehouse, prices: DataFrame, filings: DataFrame, universe: DataFrame,
+                 execution_time: str) -> tuple[GoldCandidates, DataFrame, bool]:
+    """Build the Gold tables, check them, and publish them if every check passes.
+
+    Returns what was built, the report of the checks and whether it was
+    published.  If a check fails, or the run stops on the way, readers keep the
+    tables published last.
+    """
+    built = build_gold(spark, lake, prices, filings, universe)
+    report_path = f"{lake.gold('check_reports')}/{built.version}"
+    write_table(quality.quality_report(built.tables, model_checks.gold_rules(spark)), report_path)
+    report = spark.read.parquet(report_path)
+    passed = report.where("NOT passed").isEmpty()
+    if passed:
+        publish_gold(spark, lake, built, execution_time)
+    return built, report, passed
 
 
 def gold_rebuild(spark: SparkSession, tables_dir: str, execution_time: str = settings.EXECUTION_TIME,
                  lake: Lakehouse | None = None) -> DataFrame:
-    """Rebuild every Gold table from Silver prices, curated filings and the universe."""
+    """Rebuild every Gold table from Silver prices, curated filings and the universe; returns the summary that it built."""
+    lake = lake or Lakehouse.for_session(spark)
+    prices, filings = _sources(spark, tables_dir, execution_time)
+    built, _, _ = rebuild_gold(spark, lake, prices, filings, table(spark, tables_dir, "security_universe"), execution_time)
+    return built.tables[SUMMARY]
+
+
+def publish_gold_marts(spark: SparkSession, tables_dir: str, execution_time: str = settings.EXECUTION_TIME,
+                       lake: Lakehouse | None = None) -> DataFrame:
+    """Rebuild and check the Gold tables; returns a row per check, and whether the tables were published."""
     lake = lake or Lakehouse.for_session(spark)
     prices, filings = _sources(spark, tables_dir, execution_time)
-    out = rebuild_gold(spark, lake, prices, filings, table(spark, tables_dir, "security_universe"))
-    return out["coverage_summary"]
+    _, report, published = rebuild_gold(spark, lake, prices, filings, table(spark, tables_dir, "security_universe"), execution_time)
+    return report.select("table_name", "column_name", "check_name", "failures", "passed", F.lit(published).alias("published"))

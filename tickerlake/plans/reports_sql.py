@@ -161,7 +161,7 @@ SELECT 'sec_submissions', ingestion_date, batch_seq, count(*), count(DISTINCT ar
 PRICE_CORRECTIONS_SQL = f"""
 WITH r AS (SELECT {ticker('symbol')} AS symbol, price_date, batch_seq, arrival_seq, coalesce(price, close_price) AS price
            FROM market_feed),
-k AS (SELECT * FROM r WHERE symbol IS NOT NULL AND price_date IS NOT NULL AND price IS NOT NULL)
+k AS (SELECT * FROM r WHERE symbol <> '' AND price_date IS NOT NULL AND price IS NOT NULL)
 SELECT symbol, price_date, arg_min(price, (batch_seq, arrival_seq)) AS first_price,
        arg_max(price, (batch_seq, -arrival_seq)) AS final_price,
        count(DISTINCT price) AS distinct_prices, count(DISTINCT batch_seq) AS batches

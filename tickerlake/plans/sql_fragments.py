@@ -113,7 +113,7 @@ def merged_prices_cte(name: str = "merged") -> str:
 def silver_filings_ctes(where: str = "TRUE") -> str:
     """CTE ``silver_filings``: filings upserted from the selected feed rows into an empty table."""
     return f"""
-sf_raw AS (SELECT *, {cik_or_null('cik')} AS _cik, {strip('form_type')} AS _form FROM filing_feed WHERE {where}),
+sf_raw AS (SELECT *, {cik_or_null('cik')} AS _cik, nullif({strip('form_type')}, '') AS _form FROM filing_feed WHERE {where}),
 sf_ok AS (
   SELECT _cik AS cik, {ticker('ticker')} AS ticker, filing_url, _form AS form_type, filing_date,
          coalesce(source_system, 'sec_submissions') AS source_system, {utc_text('extracted_at')} AS extracted_at,

@@ -15,6 +15,7 @@ cluster names for lineage cuts) and only invents a local folder when the
 session runs in local mode and none is configured.
 """
 
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -80,6 +81,17 @@ class Lakehouse:
         return f"{self.root}/staging/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def catalog_suffix(lake: Lakehouse) -> str:
+    """Ending of database names that is unique to one lakehouse root (a hash of its full path)."""
+    return hashlib.sha1(lake.root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path``, on whatever storage it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full rebuild of a Parquet table: replaces data and schema."""
     writer = df.write.mode("overwrite")

@@ -10,23 +10,47 @@ scheme assumes a single writer per table, and is not atomic across
 partitions; a failed upsert is recovered by replaying its window.
 """
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.operators import silver
 from tickerlake.operators.silver import DatasetSpec
+from tickerlake.sources.declared_schema import declare, declared
+from tickerlake.sources.lakehouse import path_exists
 
 MAX_ROWS_PER_FILE = 5_000_000
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """What an upsert changed: the partitions it rewrote, and the keys it added and replaced."""
+
+    partitions: list
+    inserted_keys: int = 0
+    replaced_keys: int = 0
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    """True when ``path`` holds a table."""
+    return stored_schema(spark, path) is not None
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """All columns of the stored table: as declared, or else gathered from its files once."""
+    if not path_exists(spark, path):
+        return None
+    schema = declared(spark, path)
+    if schema is None:
+        try:
+            schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except AnalysisException:
+            return None
+        declare(spark, path, schema)
+    return schema
 
 
 def _write_partitions(df: DataFrame, path: str, spec: DatasetSpec, mode: str) -> None:
@@ -57,33 +81,31 @@ def initialize(spark: SparkSession, df: DataFrame, path: str, spec: DatasetSpec)
     """
     if _reads_from(df, path):
         raise ValueError(f"cannot initialize {path} from a frame that reads it")
-    if silver.ORDER_COLUMN not in df.columns:
-        df = df.withColumn(silver.ORDER_COLUMN, F.lit(None).cast("bigint"))
+    df = _storable(df, spec)
+    declare(spark, path, silver.evolved_schema(df.schema, T.StructType()))
     _write_partitions(df, path, spec, "overwrite")
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with every stored column.
+def _storable(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    df = spec.with_partition(df)
+    return df if silver.ORDER_COLUMN in df.columns else df.withColumn(silver.ORDER_COLUMN, F.lit(None).cast("bigint"))
 
-    Upserts may add columns (schema evolution), so older partitions lack
-    them; merging the file schemas makes those rows read null instead of
-    hiding the new column.
-    """
-    return spark.read.option("mergeSchema", "true").parquet(path)
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table with every stored column; rows from before a column was added read null."""
+    return spark.read.schema(stored_schema(spark, path)).parquet(path)
 
 
 def read_partitions(spark: SparkSession, path: str, spec: DatasetSpec, values: list) -> DataFrame | None:
-    """The stored rows of the given business dates, or None when none of them is stored.
+    """The stored rows of the given partitions, or None when none of them is stored.
 
-    Only those partition folders are read, and their file schemas alone are
-    merged; listing the table names the folders without opening any file.
+    Only those folders are looked up and listed, however many others there are.
     """
-    marker = f"/{spec.partition_column}="
-    present = {f.split(marker, 1)[1].split("/", 1)[0] for f in spark.read.parquet(path).inputFiles() if marker in f}
-    folders = [f"{path.rstrip('/')}{marker}{v.isoformat()}" for v in values if v.isoformat() in present]
+    folders = [f"{path.rstrip('/')}/{spec.partition_column}={v}" for v in values]
+    folders = [f for f in folders if path_exists(spark, f)]
     if not folders:
         return None
-    return spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*folders)
+    return spark.read.schema(stored_schema(spark, path)).option("basePath", path).parquet(*folders)
 
 
 def read_public(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
@@ -92,44 +114,48 @@ def read_public(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
 
 
 def touched_partitions(batch: DataFrame, spec: DatasetSpec) -> list:
-    """Distinct business dates of a batch: one value per day, bounded by the calendar."""
+    """Distinct partition values of a batch: one per day or month, bounded by the calendar."""
     rows = batch.select(spec.partition_column).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec, staging: str) -> list:
-    """Merge a deduplicated batch into the stored table; returns the partitions rewritten.
+def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec, staging: str) -> Upserted:
+    """Merge a deduplicated batch into the stored table.
 
     The batch is written to staging once, so the rest of the upsert (and any
-    retry of it) reads a fixed input instead of recomputing the lineage.
+    retry of it) reads a fixed input instead of recomputing the lineage.  Its
+    columns are compared with those of the whole table before anything is
+    written: new ones are added, a conflicting type fails and changes nothing.
     """
     batch_path = f"{staging}/batch"
-    batch.write.mode("overwrite").parquet(batch_path)
+    spec.with_partition(batch).write.mode("overwrite").parquet(batch_path)
     staged_batch = spark.read.parquet(batch_path)
-    dates = touched_partitions(staged_batch, spec)
-    if not dates:
-        return []
-    if not exists(spark, path):
-        # first load: nothing to merge, and the batch already sits in staging
-        _write_partitions(staged_batch, path, spec, "overwrite")
-        return dates
-    target = read_partitions(spark, path, spec, dates)
+    values = touched_partitions(staged_batch, spec)
+    if not values:
+        return Upserted([])
+    current = stored_schema(spark, path) or T.StructType()
+    schema = silver.evolved_schema(current, staged_batch.schema)
+    target = read_partitions(spark, path, spec, values) if current.fields else None
     if target is None:
-        # only new business dates: merging with no rows still checks keys and column types
-        target = spark.read.parquet(path).where(F.lit(False))
-    merged = silver.merge_upsert(target, staged_batch, spec.keys)
+        # nothing to merge with, but the batch's keys are still checked
+        target = spark.createDataFrame([], schema)
+    changes = Observation()
+    change = F.col("_change")
+    merged = silver.merge_upsert(target, staged_batch, spec.keys, "_change").observe(
+        changes, F.count_if(change == silver.INSERTED).alias("inserted"), F.count_if(change == silver.REPLACED).alias("replaced"))
+    if schema != current:
+        declare(spark, path, schema)
     # Dynamic partition overwrite writes every task's output to the job's own
     # staging folder and swaps in whole partitions only at job commit, after
     # all reads of the old files have finished; a failed or retried task
     # leaves the table untouched.
-    _write_partitions(merged, path, spec, "overwrite")
-    return dates
+    _write_partitions(merged.drop("_change"), path, spec, "overwrite")
+    return Upserted(values, changes.get["inserted"], changes.get["replaced"])
 
 
 def replace(spark: SparkSession, df: DataFrame, path: str, spec: DatasetSpec, staging: str) -> None:
     """Full refresh: replace data and schema of the table in one explicit step, via staging."""
-    if silver.ORDER_COLUMN not in df.columns:
-        df = df.withColumn(silver.ORDER_COLUMN, F.lit(None).cast("bigint"))
+    df = _storable(df, spec)
     df.write.mode("overwrite").partitionBy(spec.partition_column).parquet(staging)
     staged = spark.read.parquet(staging)
     (
@@ -140,3 +166,4 @@ def replace(spark: SparkSession, df: DataFrame, path: str, spec: DatasetSpec, st
         .partitionBy(spec.partition_column)
         .parquet(path)
     )
+    declare(spark, path, silver.evolved_schema(df.schema, T.StructType()))

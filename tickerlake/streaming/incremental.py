@@ -10,8 +10,8 @@ retried micro-batch rewrites exactly what it wrote before:
   ties inside one run are broken by arrival order stored in Silver, so any
   grouping of files into micro-batches gives the table a single upsert over
   all of them would give;
-* each micro-batch's quarantine output is a partition named after the
-  micro-batch, replaced as a whole on retry.
+* a rejected row enters the quarantine table once, however often its
+  micro-batch is run.
 
 There is deliberately no watermark: a late correction must still replace the
 Silver row however old its business date is.  ``trigger(availableNow=True)``
@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tickerlake.operators import silver
-from tickerlake.sources import silver_store
+from tickerlake.sources import bronze, quarantine_store, silver_store
 from tickerlake.sources.lakehouse import Lakehouse
-from tickerlake.sources.sinks import write_quarantine
 
 DEFAULT_FILES_PER_TRIGGER = 64
 
@@ -33,28 +32,28 @@ DEFAULT_FILES_PER_TRIGGER = 64
 def micro_batch_writer(lake: Lakehouse, table: str, spec: silver.DatasetSpec, shape, execution_time: str):
     """The ``foreachBatch`` function: quarantine and upsert one micro-batch.
 
-    Every path it writes is named after the micro-batch id, and both writes
-    replace what a previous attempt of the same id wrote, so a retried
-    micro-batch leaves the same table and the same quarantine rows.
+    Both writes are keyed, so a retried micro-batch leaves the same table and
+    the same quarantine rows.
     """
     target = lake.silver(table)
 
     def upsert_micro_batch(df: DataFrame, batch_id: int) -> None:
         batch, rejected = shape(df, execution_time)
-        write_quarantine(rejected, lake.quarantine(spec.name), execution_time, f"stream-{batch_id}")
+        quarantine_store.hold(df.sparkSession, lake, spec.name, rejected, execution_time)
         silver_store.upsert(df.sparkSession, batch, target, spec, f"{lake.root}/staging/stream-{table}-{batch_id}")
 
     return upsert_micro_batch
 
 
 def _run(spark: SparkSession, source_path: str, schema: T.StructType, spec: silver.DatasetSpec, shape,
-         lake: Lakehouse, table: str, checkpoint: str, execution_time: str, files_per_trigger: int) -> DataFrame:
+         lake: Lakehouse, table: str, checkpoint: str, execution_time: str, files_per_trigger: int, source_format: str = "parquet") -> DataFrame:
     target = lake.silver(table)
     upsert_micro_batch = micro_batch_writer(lake, table, spec, shape, execution_time)
     query = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_path)
+        .format(source_format)
+        .load(source_path)
         .writeStream.foreachBatch(upsert_micro_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -80,3 +79,10 @@ def incremental_silver_filings(spark: SparkSession, source_path: str, lake: Lake
     """Stream landed raw filing files into the Silver filings table; returns the table afterwards."""
     return _run(spark, source_path, schema, silver.FILINGS, silver.filings_batch, lake, "silver_filings",
                 checkpoint, execution_time, files_per_trigger)
+
+
+def stream_bronze_market(spark: SparkSession, lake: Lakehouse, checkpoint: str, execution_time: str,
+                         files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream newly landed Bronze market records (gzip JSON) into the Silver price table; returns the table afterwards."""
+    return _run(spark, lake.bronze("market_data"), bronze.BRONZE_MARKET, silver.MARKET, silver.market_batch, lake, "silver_prices",
+                checkpoint, execution_time, files_per_trigger, "json")
