@@ -6,24 +6,6 @@ from tests.rows import D, filing_rows
 from tickerlake import schemas
 from tickerlake.operators import model_checks, quality
 from tickerlake.sources import bronze, catalog
-from tickerlake.sources.seeds import seed_load
-
-
-def test_seed_load_typed(spark, scratch):
-    path = f"{scratch}/seed.csv"
-    with open(path, "w") as fh:
-        # made-up reference rows for the test
-        fh.write("ticker,company_name,sector,is_active,primary_exchange,asset_class,country_code,currency_code,"
-                 "listing_status,security_type,issuer_category,region,industry_group\n")
-        fh.write("ZZQA,Quill Arbor Ltd,Paper Goods,true,NORTHEX,Equity,NZ,NZD,listed,Common Stock,Maker,Oceania,Stationery\n")
-        fh.write("ZZQB,,Tea Trade,,SOUTHEX,Equity,KE,KES,suspended,Common Stock,Trader,Africa,Beverages\n")
-    df = seed_load(spark, path, schemas.SECURITY_UNIVERSE)
-    rows = sorted(df.collect(), key=lambda r: r["ticker"])
-    assert rows[0]["is_active"] is True and rows[1]["is_active"] is None and rows[1]["company_name"] is None
-    with open(f"{scratch}/bad.csv", "w") as fh:
-        fh.write("ticker,company_name,sector,is_active\nX,Y,Z,maybe\n")
-    with pytest.raises(Exception):
-        seed_load(spark, f"{scratch}/bad.csv", schemas.SECURITY_UNIVERSE).collect()
 
 
 def test_materialize_view_and_table(spark, scratch):

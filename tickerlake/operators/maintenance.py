@@ -1,4 +1,4 @@
-"""Table maintenance: rewrite small files into evenly sized ones."""
+"""Table maintenance: take stock of a table's files, and rewrite badly sized ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,29 +30,26 @@ def compaction_plan(df: DataFrame, partition_col: str | None, rows_per_file: int
     return numbered.withColumn("_file", F.floor(ordinal / F.lit(rows_per_file))).drop("_bucket", "_rn", "_offset")
 
 
-def write_compacted(planned: DataFrame, path: str, partition_col: str | None, rows_per_file: int) -> None:
+def write_compacted(planned: DataFrame, path: str, partition_col: str, rows_per_file: int) -> None:
     """Write a planned frame so each (partition, file number) becomes one file.
 
     Rows are clustered by (partition, file) and sorted by it inside each task;
     with ``maxRecordsPerFile`` equal to the target, the writer rolls to a new
-    file exactly at every file boundary.
+    file exactly at every file boundary.  Partitions without planned rows stay
+    as they are.  The new files are complete before they replace the old ones,
+    so the frame may read the partitions that it rewrites.
     """
-    part = [partition_col] if partition_col else []
-    clustered = planned.repartition(*[F.col(c) for c in part], F.col("_file")).sortWithinPartitions(*part, "_file")
-    writer = clustered.drop("_file").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-    if part:
-        writer = writer.partitionBy(*part)
-    writer.parquet(path)
+    clustered = planned.repartition(partition_col, "_file").sortWithinPartitions(partition_col, "_file")
+    clustered.drop("_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        "maxRecordsPerFile", rows_per_file).partitionBy(partition_col).parquet(path)
 
 
-def compact_table(spark, path: str, partition_col: str | None, rows_per_file: int, staging: str) -> None:
-    """Rewrite a stored Parquet table into files of at most ``rows_per_file`` rows, same rows.
+def file_inventory(table: DataFrame, partition_col: str, rows_per_file: int) -> DataFrame:
+    """Rows and data files of every partition of a stored table, and whether its files are badly sized.
 
-    The compacted copy is written to ``staging`` first and the table is then
-    replaced from that copy with the same file plan, so a failure leaves either
-    the old files or a complete compacted copy, never a half-empty table.
+    They are if one holds more rows than the target, or at least two hold less
+    than half of it.  Only row counts are read, no column.
     """
-    current = spark.read.option("mergeSchema", "true").parquet(path)
-    write_compacted(compaction_plan(current, partition_col, rows_per_file), staging, partition_col, rows_per_file)
-    staged = spark.read.parquet(staging)
-    write_compacted(compaction_plan(staged, partition_col, rows_per_file), path, partition_col, rows_per_file)
+    files = table.groupBy(partition_col, F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n"))
+    crowded, small = F.max("n") > rows_per_file, F.count_if(2 * F.col("n") < rows_per_file) >= 2
+    return files.groupBy(partition_col).agg(F.sum("n").alias("row_count"), F.count("*").alias("files"), (crowded | small).alias("badly_sized"))

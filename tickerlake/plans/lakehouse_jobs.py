@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import audits, maintenance, quarantine, silver
+from tickerlake.operators import audits, quarantine, silver
 from tickerlake.plans import settings
 from tickerlake.plans.inputs import merged_prices, table
 from tickerlake.sources import bronze, catalog, quarantine_store, silver_store
+from tickerlake.sources.extract_lines import read_extract_lines
 from tickerlake.sources.lakehouse import Lakehouse, catalog_suffix, write_table
+from tickerlake.sources.published import PublishedTables
+from tickerlake.sources.seeds import load_csv
 from tickerlake.sources.sinks import write_quarantine
 
 SILVER_PRICES = "silver_prices"
@@ -114,13 +117,71 @@ def silver_full_refresh(spark: SparkSession, tables_dir: str, execution_time: st
 
 def compact_silver_prices(spark: SparkSession, tables_dir: str, rows_per_file: int = settings.ROWS_PER_FILE,
                           lake: Lakehouse | None = None) -> DataFrame:
-    """Rewrite the stored Silver price table into files of at most ``rows_per_file`` rows."""
+    """Rewrite badly sized files of the stored Silver price table into files of at most ``rows_per_file`` rows."""
     lake = _lake(spark, lake)
-    path = lake.silver(SILVER_PRICES)
-    if not silver_store.exists(spark, path):
-        write_table(table(spark, tables_dir, "silver_prices"), path, ["price_date"])
-    maintenance.compact_table(spark, path, "price_date", rows_per_file, lake.staging("compact"))
-    return spark.read.schema(schemas.SILVER_PRICES).parquet(path).select(*schemas.SILVER_PRICES.fieldNames())
+    seed_silver_prices(spark, tables_dir, lake)
+    silver_store.compact(spark, lake.silver(SILVER_PRICES), silver.MARKET, rows_per_file)
+    return silver_store.read(spark, lake.silver(SILVER_PRICES)).select(*schemas.SILVER_PRICES.fieldNames())
+
+
+def silver_upkeep(spark: SparkSession, lake: Lakehouse, rows_per_file: int = settings.UPKEEP_ROWS_PER_FILE) -> DataFrame:
+    """Take stock of both stored Silver tables and rewrite what is badly sized; a row per partition."""
+    out = None
+    for name, spec in ((SILVER_PRICES, silver.MARKET), (SILVER_FILINGS, silver.FILINGS)):
+        done = silver_store.compact(spark, lake.silver(name), spec, rows_per_file).withColumnRenamed(spec.partition_column, "partition_date")
+        done = done.select(F.lit(spec.name).alias("dataset"), "*")
+        out = done if out is None else out.unionByName(done)
+    return out
+
+
+def market_bronze_to_silver(spark: SparkSession, tables_dir: str, execution_time: str = settings.MIDNIGHT_RUN,
+                            lake: Lakehouse | None = None) -> DataFrame:
+    """Land every market extract in Bronze, then upsert the Silver price table from the landed records alone."""
+    lake = _lake(spark, lake)
+    seed_silver_prices(spark, tables_dir, lake)
+    bronze.append(bronze.shape_market(table(spark, tables_dir, "market_feed")), lake.bronze("market_data"))
+    landed = bronze.scan(spark, lake.bronze("market_data"), bronze.BRONZE_MARKET)
+    upsert_market_window(spark, lake, landed, None, None, execution_time)
+    return silver_store.read_public(spark, lake.silver(SILVER_PRICES), silver.MARKET)
+
+
+def silver_filings_month_partitions(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
+                                    execution_time: str = settings.MIDNIGHT_RUN, lake: Lakehouse | None = None) -> DataFrame:
+    """Upsert filings into a table stored by filing month; a table stored by day is carried over first."""
+    lake = _lake(spark, lake)
+    path, by_day = lake.silver(f"{SILVER_FILINGS}_by_month"), lake.silver(SILVER_FILINGS)
+    if not silver_store.exists(spark, path) and silver_store.exists(spark, by_day):
+        silver_store.initialize(spark, silver_store.read(spark, by_day), path, silver.FILINGS_BY_MONTH)
+    batch, rejected = silver.filings_batch(bronze.window(table(spark, tables_dir, "filing_feed"), start, end), execution_time)
+    quarantine_store.hold(spark, lake, silver.FILINGS.name, rejected, execution_time)
+    silver_store.upsert(spark, batch, path, silver.FILINGS_BY_MONTH, lake.staging("filings-by-month"))
+    return silver_store.read_public(spark, path, silver.FILINGS_BY_MONTH)
+
+
+def market_line_intake(spark: SparkSession, lines_path: str, lake: Lakehouse, execution_time: str = settings.EXECUTION_TIME) -> DataFrame:
+    """Type the lines of raw market extracts; malformed ones are stored whole in quarantine and returned with their reason."""
+    rows = read_extract_lines(spark, lines_path, schemas.MARKET_FEED)
+    broken = rows.where(F.col("quarantine_reason").isNotNull()).select("ingestion_date", "quarantine_reason", "payload")
+    write_quarantine(broken, lake.quarantine("market_lines"), execution_time, "intake")
+    return rows
+
+
+def _reference_tables(spark: SparkSession, lake: Lakehouse) -> PublishedTables:
+    return PublishedTables(spark, lake.silver("reference"), f"reference_{catalog_suffix(lake)}")
+
+
+def stored_universe(spark: SparkSession, lake: Lakehouse) -> DataFrame | None:
+    """The security universe as last loaded from a file, or None."""
+    return _reference_tables(spark, lake).read("security_universe")
+
+
+def universe_csv_load(spark: SparkSession, csv_path: str, lake: Lakehouse, execution_time: str = settings.EXECUTION_TIME) -> DataFrame:
+    """Replace the security universe by the content of a CSV file; a bad file leaves the earlier table in place."""
+    store = _reference_tables(spark, lake)
+    version = store.new_version()
+    store.stage(load_csv(spark, csv_path, schemas.SECURITY_UNIVERSE), "security_universe", version)
+    store.publish(["security_universe"], version, execution_time)
+    return stored_universe(spark, lake)
 
 
 def silver_price_changes(spark: SparkSession, tables_dir: str, execution_time: str = settings.EXECUTION_TIME) -> DataFrame:

@@ -7,6 +7,8 @@ the execution time is a parameter so reruns are reproducible.
 
 # Execution time of a daily run (UTC), the morning after the feed's last day.
 EXECUTION_TIME = "2026-05-02T02:00:00Z"
+# Execution time of jobs that close the day at midnight.
+MIDNIGHT_RUN = "2026-05-02T00:00:00Z"
 # A one-week ingestion window used by window-scoped jobs.
 WINDOW_START = "2026-04-06"
 WINDOW_END = "2026-04-12"
@@ -21,6 +23,7 @@ STALE_AS_OF = "2026-03-11"
 STALE_DAYS = 3
 # Target rows per file when compacting Silver.
 ROWS_PER_FILE = 1000
+UPKEEP_ROWS_PER_FILE = 1_000_000
 # As-of date of the quarantine backlog report (the run after the feed's last day).
 BACKLOG_AS_OF = "2026-05-02"
 # A volume over so many times its symbol's median is reported as a possible unit error.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.operators import silver
+from tickerlake.operators import maintenance, silver
 from tickerlake.operators.silver import DatasetSpec
 from tickerlake.sources.declared_schema import declare, declared
 from tickerlake.sources.lakehouse import path_exists
@@ -96,7 +96,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(stored_schema(spark, path)).parquet(path)
 
 
-def read_partitions(spark: SparkSession, path: str, spec: DatasetSpec, values: list) -> DataFrame | None:
+def read_partitions(spark: SparkSession, path: str, spec: DatasetSpec, values: list, schema: T.StructType | None = None) -> DataFrame | None:
     """The stored rows of the given partitions, or None when none of them is stored.
 
     Only those folders are looked up and listed, however many others there are.
@@ -105,7 +105,7 @@ def read_partitions(spark: SparkSession, path: str, spec: DatasetSpec, values: l
     folders = [f for f in folders if path_exists(spark, f)]
     if not folders:
         return None
-    return spark.read.schema(stored_schema(spark, path)).option("basePath", path).parquet(*folders)
+    return spark.read.schema(schema or stored_schema(spark, path)).option("basePath", path).parquet(*folders)
 
 
 def read_public(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
@@ -135,7 +135,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, spec: DatasetSpec,
         return Upserted([])
     current = stored_schema(spark, path) or T.StructType()
     schema = silver.evolved_schema(current, staged_batch.schema)
-    target = read_partitions(spark, path, spec, values) if current.fields else None
+    target = read_partitions(spark, path, spec, values, current) if current.fields else None
     if target is None:
         # nothing to merge with, but the batch's keys are still checked
         target = spark.createDataFrame([], schema)
@@ -167,3 +167,21 @@ def replace(spark: SparkSession, df: DataFrame, path: str, spec: DatasetSpec, st
         .parquet(path)
     )
     declare(spark, path, silver.evolved_schema(df.schema, T.StructType()))
+
+
+def compact(spark: SparkSession, path: str, spec: DatasetSpec, rows_per_file: int) -> DataFrame:
+    """Rewrite the partitions with badly sized files, each into the fewest files of at most ``rows_per_file`` rows.
+
+    The files of all other partitions stay as they are.  Returns a row per
+    partition: its value, row_count, files_before, files_after and rewritten.
+    """
+    column = spec.partition_column
+    stock = maintenance.file_inventory(read(spark, path), column, rows_per_file).collect()  # one row per day or month
+    bad = [r[column] for r in stock if r["badly_sized"]]
+    if bad:
+        plan = maintenance.compaction_plan(read_partitions(spark, path, spec, bad), column, rows_per_file)
+        maintenance.write_compacted(plan, path, column, rows_per_file)
+    after = {r[column]: r["files"] for r in maintenance.file_inventory(read_partitions(spark, path, spec, bad), column, rows_per_file).collect()} if bad else {}
+    rows = [(r[column], r["row_count"], r["files"], after.get(r[column], r["files"]), r[column] in after) for r in stock]
+    kind = read(spark, path).schema[column].dataType.simpleString()
+    return spark.createDataFrame(rows, f"{column} {kind}, row_count long, files_before long, files_after long, rewritten boolean")
