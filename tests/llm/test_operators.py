@@ -107,26 +107,12 @@ def test_token_counts_follow_the_best_segmentation():
     assert counter.count("") == 0 and counter.count("é") == 3
 
 
-def test_fingerprints_compare_with_edit(docs):
-    rows = docs.where("doc_id IS NOT NULL").orderBy(F.desc("doc_id")).collect()
-    got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs.where("doc_id IS NOT NULL")).collect()}
-    import hashlib
-    for i, row in enumerate(rows):
-        text, after = row["text"] or "", rows[(i + 1) % len(rows)]["text"] or ""
-        half = len(text) // 2
-        assert got[row["doc_id"]]["edited_sha256"] == hashlib.sha256((text[:len(text) - half] + after[:half]).encode()).hexdigest()
-    assert got[6]["fingerprint"] == got[7]["fingerprint"] and got[7]["near_next"] == 1.0
-    assert got[20]["near_edited"] > 0.15 > got[20]["near_next"]
-
-
 def test_anchors_tell_where_long_texts_match(spark):
     shared, a, b = words(906, 300), words(907, 9000), words(908, 9000)
     docs = spark.createDataFrame([(0, " ".join(a[:4000] + shared + a[4000:])), (1, " ".join(b[:700] + shared + b[700:]))], "doc_id long, text string")
     found = {i: {r["anchor"]: r["word"] for r in fingerprints.anchor_rows(docs).where(F.col("doc_id") == i).collect()} for i in (0, 1)}
     both = [(found[0][h], found[1][h]) for h in found[0].keys() & found[1].keys()]
     assert len(both) > 100 and {x - y for x, y in both} == {3300} and min(both)[0] < 4010 and max(both)[0] > 4285
-    compared = {r["doc_id"]: {x["anchor"]: x["word"] for x in r["anchors"]} for r in fingerprints.compare_with_edits(docs).collect()}
-    assert compared == found
 
 
 def test_quality_finds_recurring_lines_but_not_copies(spark):
@@ -190,6 +176,26 @@ def test_long_notices_with_another_name_are_dropped(spark):
     assert left_texts(spark, texts + near) == dict(enumerate(own + near))
 
 
+def test_a_leaf_with_several_templates_loses_all_of_them(spark):
+    """Notices of equal length whose first three words agree."""
+    names, start = words(910, 60), words(911, 3)
+    notices = [[*start, *words(912 + k, 9)] for k in range(3)]
+    own = [" ".join(words(i, 20)) for i in range(60)]
+    for many in (1, 2, 3):
+        texts = []
+        for i, text in enumerate(own):
+            notice = notices[i % many]
+            texts.append(f"{text}\n{' '.join([*notice[:6], names[i], *notice[7:]])}")
+        assert left_texts(spark, texts) == dict(enumerate(own))
+
+
+def test_fingerprints_of_equal_texts_are_equal(docs):
+    made = {r["doc_id"]: r for r in fingerprints.with_fingerprint(docs, "text", "f").withColumn("g", F.col("f")).select(
+        "doc_id", "f", fingerprints.likeness("f", "g").alias("same"), fingerprints.as_text("f").alias("text")).collect()}
+    assert made[6]["f"] == made[7]["f"] != made[8]["f"] and all(r["same"] == 1.0 for r in made.values())
+    assert len(made[6]["text"]) == 16 * len(made[6]["f"]) and made[0]["f"] == made[1]["f"]
+
+
 def test_hilbert_curve_and_shards(docs):
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     index = sharding.hilbert_index(cells, bits=3)
@@ -248,12 +254,11 @@ def test_mix_meets_targets(docs, spark):
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    for job in (near_duplicates.near_duplicates, personal_data.find_personal_data, fingerprints.compare_with_edits, quality.quality_verdicts,
+    for job in (near_duplicates.near_duplicates, personal_data.find_personal_data, fingerprints.anchor_rows, quality.quality_verdicts,
                 line_templates.drop_recurring_lines, sharding.hilbert_order, packing.pack, licenses.scan_licenses, mixing.mix_sources):
         assert job(none).count() == 0
 
 
 def test_odd_rows_pass_every_operator(docs):
-    for job in (personal_data.find_personal_data, quality.quality_verdicts, line_templates.drop_recurring_lines, licenses.scan_licenses,
-                fingerprints.compare_with_edits):
+    for job in (personal_data.find_personal_data, quality.quality_verdicts, line_templates.drop_recurring_lines, licenses.scan_licenses):
         assert job(docs.union(docs)).count() == 2 * docs.count()

@@ -8,11 +8,9 @@ compared by the share of the smallest anchors of both that they have in
 common, an estimate of the overlap of all their anchors.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.workspace import Workspace, in_order
-
 WINDOW_WORDS, FINGERPRINT_SIZE = 4, 64
 
 
@@ -32,7 +30,8 @@ def _anchors(hashes: Column) -> Column:
     return F.array_compact(F.transform(hashes, anchor))
 
 
-def _digest(anchors: Column) -> Column:
+def digest(anchors: Column) -> Column:
+    """The fingerprint of a text's anchors: their smallest distinct hashes, ascending."""
     return F.slice(F.array_sort(F.array_distinct(anchors.getField("anchor"))), 1, FINGERPRINT_SIZE)
 
 
@@ -50,56 +49,15 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column as ascending longs; null is an empty text."""
-    return with_anchors(rows, text, "_anchors").withColumn(name, _digest(F.col("_anchors"))).drop("_anchors")
+    return with_anchors(rows, text, "_anchors").withColumn(name, digest(F.col("_anchors"))).drop("_anchors")
 
 
-def likeness(a: str, b: str) -> Column:
-    """Overlap, from 0 to 1, of the anchors behind two fingerprints; 1 if both are empty."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, FINGERPRINT_SIZE)
+def likeness(a: str, b: str, size: int = FINGERPRINT_SIZE) -> Column:
+    """Overlap, from 0 to 1, of the sets whose smallest ``size`` hashes are given; 1 if both are empty."""
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
     both = F.size(F.array_intersect(union, F.array_intersect(a, b)))
     return F.when(F.size(union) == 0, 1.0).otherwise(both / F.size(union))
 
 
 def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text and the same text with its second half overwritten by the next document's beginning.
-
-    The next document has the next lower doc_id, after the lowest the highest.
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next, and all anchors of the text with their positions.  Null is an empty text.  Rows that share a
-    doc_id, or have none (they come last), follow by text.
-    """
-    space = Workspace(docs.sparkSession, "fingerprints")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    rows = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
-    keys = rows.select("doc_id", "hash", F.length("text").cast("long").alias("n_chars"))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("hash")]
-    placed = space.keep(in_order(space, keys, order).select("doc_id", "hash", "n_chars", "place"))
-    count = placed.agg(F.count("*").alias("rows"))
-    room = F.floor(F.col("n_chars") / 2).cast("int").alias("room")
-    taker = placed.join(F.broadcast(count)).select(
-        ((F.col("place") + 1) % F.col("rows")).alias("place"), F.col("place").alias("taker"), room)
-    plan = placed.join(taker, "place").groupBy("hash").agg(
-        F.collect_list(F.struct("doc_id", "n_chars", "place", "taker", "room")).alias("places"))
-
-    made = rows.dropDuplicates(["hash"]).drop("doc_id").join(plan, "hash")
-    made = with_fingerprint(made, "text", "fingerprint").select("text", "fingerprint", F.explode("places").alias("p"))
-    own = F.struct(F.col("p.place").alias("at"), F.lit(0).alias("given"), "p.doc_id", "p.n_chars",
-                   F.col("text").alias("piece"), "fingerprint")
-    given = F.struct(F.col("p.taker").alias("at"), F.lit(1).alias("given"), "p.doc_id", "p.n_chars",
-                     F.substring("text", F.lit(1), F.col("p.room")).alias("piece"), "fingerprint")
-    pieces = made.select(F.explode(F.array(own, given)).alias("x")).select("x.*")
-    both = Window.partitionBy("at").orderBy("given")
-    pairs = pieces.select("*", F.lead("piece").over(both).alias("end"), F.lead("fingerprint").over(both).alias("next"))
-    pairs = pairs.where("given = 0").withColumn("edited", F.concat(
-        F.substring("piece", F.lit(1), F.ceil(F.col("n_chars") / 2).cast("int")), "end"))
-    pairs = with_anchors(pairs, "piece", "anchors")
-    pairs = with_fingerprint(pairs, "edited", "edited_fingerprint")
-    return pairs.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("fingerprint").alias("fingerprint"),
-        as_text("edited_fingerprint").alias("edited_fingerprint"), likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness("fingerprint", "next").alias("near_next"), "anchors")

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import embedding_neighbours, fingerprints, licenses, line_templates, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts
+from tickerlake.llm import embedding_neighbours, licenses, line_templates, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,11 +35,6 @@ def document_token_counts(spark: SparkSession, tables_dir: str, model_file: str
     return token_counts.count_tokens(_documents(spark, tables_dir), token_counts.vocabulary(model_file))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document, and compare it with an edited version and with its neighbour."""
-    return fingerprints.compare_with_edits(_documents(spark, tables_dir))
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by its own text and by lines that recur on its host."""
     return quality.quality_verdicts(_documents(spark, tables_dir))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.recurrence import copy_groups, recurring, without_lines
+from tickerlake.llm.recurrence import copy_groups, recurring, sketch, without_lines
 from tickerlake.llm.words import SPACE, Texts, lists, mix, texts, windows
 from tickerlake.llm.workspace import Workspace
 
@@ -83,13 +83,15 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     made = rows.select(F.struct("id", "host").alias("row"), "text").mapInArrow(
         _measured, "row struct<id: long, host: string>, " + ", ".join(f"{c} long" for c in COUNTS)
         + ", lines array<long>, line_words array<int>, line_numbers array<int>")
-    made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words", "line_numbers"))
+    made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words", "line_numbers").dropDuplicates(["id"]))
 
+    groups = copy_groups(space, space.keep(rows.select("id", sketch("text").alias("sketch")).where("sketch IS NOT NULL").dropDuplicates(["id"])))
+    held = made.select("id", "host", F.array_distinct("lines").alias("lines")).join(groups, "id").select("host", "group", F.explode("lines").alias("line"))
+    common = space.keep(recurring(held, ["host", "line"]))
     lines = made.select("id", "host", F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("l")).select(
         "id", "host", F.col("l.lines").alias("line"), F.struct(F.col("l.line_numbers").alias("number"), F.col("l.line_words").alias("words")).alias("at"))
-    common = space.keep(recurring(lines.join(copy_groups(rows), "id"), ["host", "line"]))
     lost = lines.join(common, ["host", "line"]).groupBy("id").agg(F.collect_set("at").alias("lost"))
-    counts = space.keep(made.select("id", *COUNTS).dropDuplicates(["id"]).join(lost, "id", "left"))
+    counts = space.keep(made.select("id", *COUNTS).join(lost, "id", "left"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     lost_words = F.coalesce(F.aggregate("lost.words", F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0))
     return rows.join(counts, "id").select(

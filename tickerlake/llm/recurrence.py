@@ -1,27 +1,57 @@
-"""Which lines recur across independent documents."""
+"""Which lines recur across independent documents.
+
+Copies of a document are no evidence that its lines are boilerplate, so exact
+and near copies count as one document here.  They are recognised from small
+sketches: no text is moved, and a wrong guess only shifts a line's count by one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.near_duplicates import near_duplicates
+from tickerlake.llm.components import connected_components
+from tickerlake.llm.fingerprints import likeness
+from tickerlake.llm.workspace import Workspace
 
 #: A line recurs when so many independent documents hold it, however large the corpus is.
 LEAST_DOCUMENTS = 4
+#: A sketch holds the smallest hashes of a text's three-word runs; the very smallest are keys to find copies by.
+SKETCH_SIZE, KEYS, LEAST_KEYS, LEAST_LIKENESS = 64, 8, 3, 0.74
+
+
+def sketch(text: str) -> Column:
+    """The smallest distinct hashes of runs of three words (as split by spaces), ascending; null for a null text."""
+    words = F.transform(F.split(text, " "), lambda w: F.hash(w))
+    after = lambda by: F.slice(words, by + 1, F.greatest(F.size(words) - by, F.lit(0)))
+    runs = F.zip_with(F.zip_with(words, after(1), lambda a, b: F.hash(a, b)), after(2), lambda ab, c: F.hash(ab, c))
+    return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_SIZE)
 
 
-def copy_groups(texts: DataFrame) -> DataFrame:
-    """``id`` and ``group`` of every text: exact and near copies of a document share one group."""
-    groups = near_duplicates(texts.select(F.col("id").alias("doc_id"), "text"))
-    return groups.select(F.col("doc_id").alias("id"), F.col("component_id").alias("group")).distinct()
+def copy_groups(space: Workspace, sketches: DataFrame) -> DataFrame:
+    """``id`` and ``group`` of every text: likely copies of a document share one group.
+
+    ``sketches`` has id and sketch, once per id.  Texts with equal sketches are
+    one node.  Each key of a node proposes one partner, the smallest node with
+    that key; those proposed by several keys are compared.  A crowd of copies
+    so costs one comparison each.
+    """
+    known = sketches.select("id", "sketch", F.xxhash64("sketch").alias("node"))
+    nodes = known.select("node", "sketch").dropDuplicates(["node"])
+    keyed = nodes.select("node", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    centres = keyed.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keyed.join(centres, "key").where("node <> centre").groupBy("node", "centre").count()
+    pairs = space.keep(pairs.where(F.col("count") >= LEAST_KEYS).select("node", "centre"))
+    there = nodes.select(F.col("node").alias("centre"), F.col("sketch").alias("other"))
+    links = pairs.join(nodes, "node").join(there, "centre").where(likeness("sketch", "other", SKETCH_SIZE) >= LEAST_LIKENESS)
+    roots = connected_components(space, links.select(F.col("node").alias("a"), F.col("centre").alias("b")))
+    return known.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("group"))
 
 
 def recurring(lines: DataFrame, key: list[str]) -> DataFrame:
     """Keys of lines found in several groups of copies.
 
-    ``lines`` has a row per line with the ``group`` of its document.  A copied
-    document counts once, however many copies there are: its text is no
-    boilerplate and is left for deduplication.  Both steps combine before the
-    shuffle, so a very common line costs one row per task and group.
+    ``lines`` has a row per line with the ``group`` of its document.  Both steps
+    combine before the shuffle, so a very common line costs one row per task and
+    group.
     """
     counts = lines.select(*key, "group").distinct().groupBy(*key).agg(F.count("*").alias("n"))
     return counts.where(F.col("n") >= LEAST_DOCUMENTS).select(*key)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,9 @@ from tickerlake.sources.lakehouse import session_root
 _PART_BITS = 33  # monotonically_increasing_id(): partition number above, row number below
 
 
+_opened: ContextVar[list[Workspace] | None] = ContextVar("opened", default=None)
+
+
 class Workspace:
     """Intermediate tables of one run.
 
@@ -22,6 +29,8 @@ class Workspace:
         self.spark = spark
         self.root = session_root(spark, name)
         self._paths: dict[int, tuple[DataFrame, str]] = {}
+        if _opened.get() is not None:
+            _opened.get().append(self)
 
     def keep(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{len(self._paths):03d}"
@@ -37,6 +46,19 @@ class Workspace:
                 target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
 
 
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Delete the intermediate tables of all operators called inside, once their result has been written."""
+    token = _opened.set([])
+    try:
+        yield
+    finally:
+        for space in _opened.get():
+            for table, _ in list(space._paths.values()):
+                space.drop(table)
+        _opened.reset(token)
+
+
 def in_order(space: Workspace, df: DataFrame, order: list[Column], amount: Column | None = None) -> DataFrame:
     """Add ``place``, the row's number from 0 in a total order, and ``before``, the amounts of all earlier rows.
 
