@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import line_templates, mixing, near_duplicates, packing, quality
-from tickerlake.llm.workspace import Workspace
+from tickerlake.llm.workspace import Workspace, released_after
 
 
 def _with_text(docs: DataFrame, row: DataFrame) -> DataFrame:
@@ -29,10 +29,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates.
+
+    Rows are told apart by their place in the stored table, not by doc_id, which may repeat.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    groups = near_duplicates.near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text"))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_place"))
+    return placed.join(dropped, "_place", "left_anti").select(*docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     space = Workspace(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = space.keep(stage(spark, docs, sf_dir))
+        with released_after():
+            docs = space.keep(stage(spark, docs, sf_dir))
     return docs
