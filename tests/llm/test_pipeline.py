@@ -4,7 +4,7 @@ import os
 import random
 
 import corpus_pipeline
-from pyspark.sql import functions as F
+from tickerlake.sources.lakehouse import session_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -14,6 +14,12 @@ def words(seed, n):
     return " ".join("".join(rng.choices("abcdefghijklm", k=5)) for _ in range(n))
 
 
+def stored(spark):
+    """Folders with tables under the session's checkpoint folder."""
+    root = session_root(spark, "any").rsplit("/", 2)[0].removeprefix("file:")
+    return {p for p, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files)}
+
+
 def test_near_dedup_drops_rows_and_not_ids(spark, scratch):
     x, y = words(1, 80), words(2, 80)
     spark.createDataFrame([(1, x, "en", "s", 1), (5, x, "en", "s", 1), (5, y, "en", "s", 1), (7, y + " end", "en", "s", 1), (8, None, None, None, None),
@@ -27,10 +33,9 @@ def test_all_stages_run_and_leave_no_intermediate_tables(spark, scratch):
     rows = [(i, f"{words(10 + i, 90)}\n{menu}\n{words(500 + i, 9)}", "en", "s", None) for i in range(40)]
     rows += [(50 + i, rows[0][1], "en", "s", None) for i in range(9)] + [(90, None, None, None, None), (91, "too short", "en", "s", None)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    before = stored(spark)
     packed = corpus_pipeline.run(spark, scratch)
     found = packed.select("doc_id", "text", "batch", "slot").collect()
     assert {r["doc_id"] for r in found if r["doc_id"] < 50} | {0} == set(range(40)) and not any(r["doc_id"] in (90, 91) for r in found)
     assert sum(r["text"].startswith(rows[0][1][:50]) for r in found) == 1 and not any(menu in r["text"] for r in found)
-    root = packed.select(F.input_file_name()).first()[0].removeprefix("file://").rsplit("/", 3)[0]
-    kept = [p for p, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files)]
-    assert len(kept) == len(corpus_pipeline.STAGES)
+    assert len(stored(spark) - before) == len(corpus_pipeline.STAGES)

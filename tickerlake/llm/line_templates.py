@@ -100,6 +100,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
 
     placed = slim.select("id", F.posexplode("lines").alias("number", "l")).select("id", "number", F.col("l.line").alias("line"))
     lost = placed.join(common, "line").groupBy("id").agg(F.collect_set("number").alias("lost"))
-    out = rows.join(space.keep(lost), "id", "left")
+    # As a rule many documents lose a line, so this side grows with the corpus and is never broadcast.
+    out = rows.join(space.keep(lost).hint("merge"), "id", "left")
     return out.select("row", without_lines("text", "lost").alias("text"),
                       F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"), F.coalesce(F.array_size("lost"), F.lit(0)).alias("n_dropped"))

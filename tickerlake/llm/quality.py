@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.recurrence import copy_groups, recurring, sketch, without_lines
+from tickerlake.llm.recurrence import SKETCH_SIZE, copy_groups, recurring, without_lines
 from tickerlake.llm.words import SPACE, Texts, lists, mix, texts, windows
 from tickerlake.llm.workspace import Workspace
 
@@ -27,8 +27,19 @@ def _again(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return times[where] > 1, first[where] != np.arange(len(pairs))
 
 
-def _measure(chunk: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The five counts of each text; then row, hash, words and number of its lines with a word."""
+def _smallest(chunk: Texts, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest distinct hashes of each text, ascending, and how many it has."""
+    order = np.lexsort((hashes, rows))
+    hashes, rows = hashes[order], rows[order]
+    new = np.concatenate((np.ones(min(1, len(rows)), dtype=bool), (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])))
+    hashes, rows = hashes[new], rows[new]
+    counts = chunk.per_row(rows)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return hashes[place < SKETCH_SIZE], np.minimum(counts, SKETCH_SIZE)
+
+
+def _measure(chunk: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The five counts of each text; then row, hash, words and number of its lines with a word; then its sketch."""
     starts, ends, rows = chunk.words()
     size = np.concatenate(([0], np.cumsum((chunk.data & 0xC0 != 0x80) & ~SPACE[chunk.data])))
     symbols = np.concatenate(([0], np.cumsum(_SYMBOL[chunk.data])))
@@ -49,22 +60,23 @@ def _measure(chunk: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np
     breaks = np.concatenate(([0], np.cumsum(chunk.data == 10)))
     number = breaks[line_start] - breaks[chunk.bounds[line_row]]
     return [chunk.per_row(rows), per_text(size), per_text(symbols), chunk.per_row(line_row[earlier]),
-            chunk.per_row(rows[repeated])], line_row, plain, words, number
+            chunk.per_row(rows[repeated])], line_row, plain, words, number, _smallest(chunk, found.view(np.int64), rows[first])
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, per_row, hashes, words, at = [np.zeros((5, 0), dtype=np.int64)], [], [], [], []
+        counts, per_row, hashes, words, at, sketches, sizes = [np.zeros((5, 0), dtype=np.int64)], [], [], [], [], [], []
         for chunk in texts(batch.column("text")):
-            made, row, plain, n, number = _measure(chunk)
+            made, row, plain, n, number, (smallest, size) = _measure(chunk)
+            sketches.append(smallest), sizes.append(size)
             counts.append(np.stack(made)), per_row.append(chunk.per_row(row)), hashes.append(plain), words.append(n), at.append(number)
         flat = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, dtype=kind)
         numbers = flat(per_row, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), *(pa.array(c.astype(np.int64)) for c in np.concatenate(counts, axis=1)),
              lists(flat(hashes, np.uint64).view(np.int64), numbers, pa.int64()), lists(flat(words, np.int32), numbers, pa.int32()),
-             lists(flat(at, np.int32), numbers, pa.int32())],
-            names=["row", *COUNTS, "lines", "line_words", "line_numbers"])
+             lists(flat(at, np.int32), numbers, pa.int32()), lists(flat(sketches, np.int64), flat(sizes, np.int64), pa.int64())],
+            names=["row", *COUNTS, "lines", "line_words", "line_numbers", "sketch"])
 
 
 def judged(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -82,11 +94,11 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), place.alias("host"), F.xxhash64("doc_id", place, text).alias("id"))
     made = rows.select(F.struct("id", "host").alias("row"), "text").mapInArrow(
         _measured, "row struct<id: long, host: string>, " + ", ".join(f"{c} long" for c in COUNTS)
-        + ", lines array<long>, line_words array<int>, line_numbers array<int>")
-    made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words", "line_numbers").dropDuplicates(["id"]))
+        + ", lines array<long>, line_words array<int>, line_numbers array<int>, sketch array<long>")
+    made = space.keep(made.select("row.*", *COUNTS, "lines", "line_words", "line_numbers", "sketch").dropDuplicates(["id"]))
 
-    groups = copy_groups(space, space.keep(rows.select("id", sketch("text").alias("sketch")).where("sketch IS NOT NULL").dropDuplicates(["id"])))
-    held = made.select("id", "host", F.array_distinct("lines").alias("lines")).join(groups, "id").select("host", "group", F.explode("lines").alias("line"))
+    groups = copy_groups(space, made.where(F.size("sketch") > 0))
+    held = made.select("id", "host", F.array_distinct("lines").alias("lines")).join(groups, "id", "left").select("host", F.coalesce("group", "id").alias("group"), F.explode("lines").alias("line"))
     common = space.keep(recurring(held, ["host", "line"]))
     lines = made.select("id", "host", F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("l")).select(
         "id", "host", F.col("l.lines").alias("line"), F.struct(F.col("l.line_numbers").alias("number"), F.col("l.line_words").alias("words")).alias("at"))

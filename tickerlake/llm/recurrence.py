@@ -14,16 +14,16 @@ from tickerlake.llm.workspace import Workspace
 
 #: A line recurs when so many independent documents hold it, however large the corpus is.
 LEAST_DOCUMENTS = 4
-#: A sketch holds the smallest hashes of a text's three-word runs; the very smallest are keys to find copies by.
-SKETCH_SIZE, KEYS, LEAST_KEYS, LEAST_LIKENESS = 64, 8, 3, 0.74
+#: A sketch holds the smallest hashes of a text's pieces; the very smallest are keys to find copies by.
+SKETCH_SIZE, KEYS, LEAST_KEYS, LEAST_LIKENESS = 64, 8, 3, 0.7
+#: A piece ends with a word that ends in one of these letters: two or three words on average, wherever they stand.
+PIECE_END = r"\x20(?<=[a-m]\x20)"
 
 
 def sketch(text: str) -> Column:
-    """The smallest distinct hashes of runs of three words (as split by spaces), ascending; null for a null text."""
-    words = F.transform(F.split(text, " "), lambda w: F.hash(w))
-    after = lambda by: F.slice(words, by + 1, F.greatest(F.size(words) - by, F.lit(0)))
-    runs = F.zip_with(F.zip_with(words, after(1), lambda a, b: F.hash(a, b)), after(2), lambda ab, c: F.hash(ab, c))
-    return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_SIZE)
+    """The smallest distinct hashes of a text's pieces, ascending; null for a null text."""
+    pieces = F.array_distinct(F.transform(F.split(text, PIECE_END), lambda piece: F.xxhash64(piece)))
+    return F.slice(F.sort_array(pieces), 1, SKETCH_SIZE)
 
 
 def copy_groups(space: Workspace, sketches: DataFrame) -> DataFrame:
