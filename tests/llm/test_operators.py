@@ -75,7 +75,8 @@ def test_sketch_fills_every_coordinate_and_estimates_similarity():
 def test_personal_data_rules(spark):
     texts = ["write to a.b@mail.example.com, or call +1 (555) 010-9999", "host 10.0.0.255 not 10.0.0.256", "card 4111 1111 1111 1111",
              "card 4111 1111 1111 1112", None, "", "é@x ☃ q@w.io"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")  # repeated rows get the same offsets
     got = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["base"] or []]
            for r in personal_data.find_personal_data(docs).select("row.doc_id", "base").collect()}
     assert got == {0: [("email", 9, 29), ("phone", 39, 56)], 1: [("ip", 5, 15)], 2: [("card", 5, 24)], 3: [], 4: [], 5: [], 6: [("email", 6, 12)]}
