@@ -3,7 +3,6 @@ import datetime as dt
 import pytest
 
 from tests.rows import D, filing_rows
-from tickerlake import schemas
 from tickerlake.operators import model_checks, quality
 from tickerlake.sources import bronze, catalog
 
