@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.workspace import Workspace, in_order
+from tickerlake.llm.workspace import Workspace, in_order, placed_rows
 
 BUCKETS, BATCH_TOKENS = 12, 65_536
 #: Lengths over this many are counted in steps of 1/64 of their size or less, so the histogram stays small.
@@ -54,12 +54,14 @@ def pack(docs: DataFrame, length: F.Column | None = None, buckets: int = BUCKETS
     padded documents as fit ``batch_tokens``, and at least one.  ``length``
     defaults to the number of words; null counts as 0.  Boundaries come from
     the histogram of all rows, which has a few thousand cells at any scale.
+    Only lengths and hashes are sorted; whole rows are joined to their places.
     """
     space = Workspace(docs.sparkSession, "packing")
     if length is None:
         length = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]++"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(length.cast("long"), F.lit(0)).alias("length"))
-    ordered = in_order(space, rows, [F.col("length"), F.xxhash64("row.doc_id", "row.text")])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(length.cast("long"), F.lit(0)).alias("length"),
+                       F.xxhash64("doc_id", "text").alias("draw"))
+    ordered = in_order(space, rows.drop("row"), [F.col("length"), F.col("draw")])
     cells = ordered.groupBy(_cell(F.col("length")).alias("top")).agg(
         F.count("*").alias("n"), F.min("place").alias("first")).orderBy("top").collect()
     tops = np.array([c["top"] for c in cells], dtype=np.int64)
@@ -70,5 +72,6 @@ def pack(docs: DataFrame, length: F.Column | None = None, buckets: int = BUCKETS
     table = docs.sparkSession.createDataFrame(table, "top long, padded_length long, first long")
     ordered = ordered.withColumn("top", _cell(F.col("length"))).join(F.broadcast(table), "top")
     room = f"greatest(1, {batch_tokens} div greatest(1, padded_length))"
-    return ordered.select("row", "length", "padded_length", F.expr(f"(place - first) div {room}").alias("batch"),
-                          F.expr(f"(place - first) % {room}").alias("slot"))
+    places = ordered.select("length", "draw", "padded_length", F.expr(f"(place - first) div {room}").alias("batch"),
+                            F.expr(f"(place - first) % {room}").alias("slot"))
+    return placed_rows(rows, places, ["length", "draw"]).select("row", "length", "padded_length", "batch", "slot")

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.workspace import Workspace, in_order
+from tickerlake.llm.workspace import Workspace, in_order, placed_rows, with_running_amount
 
 BITS = 5
 
@@ -45,11 +45,11 @@ def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def _cells(space: Workspace, values: DataFrame, column: str) -> DataFrame:
     """Each distinct value's cell, from 0 to 2**BITS - 1, so that cells hold similar numbers of rows."""
-    counts = space.keep(values.groupBy(column).agg(F.count("*").alias("n")))
-    ranked = in_order(space, counts, [F.col(column)])
-    total = counts.agg(F.count("*").alias("all"))
+    counts = space.keep(values.groupBy(column).agg(F.sum("count").alias("n")))
+    ranked = with_running_amount(in_order(space, counts, [F.col(column)], F.col("n")), F.col("n"))
+    total = counts.agg(F.sum("n").alias("all"))
     return ranked.join(F.broadcast(total)).select(
-        F.col(column), F.floor(F.col("place") * (1 << BITS) / F.col("all")).cast("int").alias(f"{column}_cell"))
+        F.col(column), F.floor(F.col("before") * (1 << BITS) / F.col("all")).cast("int").alias(f"{column}_cell"))
 
 
 def hilbert_order(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -59,16 +59,18 @@ def hilbert_order(docs: DataFrame, shards: int = 16) -> DataFrame:
     1), text_crc32, curve (Hilbert index), shard and slot (gapless from 0 in
     each shard).  The curve runs over language, source and the logarithm of the
     length; null counts as a value of its own.  Rows with equal metadata follow
-    by text, so equal texts are neighbours.
+    by text, so equal texts are neighbours.  Only metadata and hashes are
+    sorted; whole rows are joined to their places.
     """
     space = Workspace(docs.sparkSession, "sharding")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.struct(*docs.columns).alias("row"), (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-        F.floor(2 * F.log2(F.octet_length(text) + 1)).cast("int").alias("length"))
-    values = space.keep(rows.groupBy("lang", "source", "length").count().drop("count"))
-    cells = values
+        F.floor(2 * F.log2(F.octet_length(text) + 1)).cast("int").alias("length"), F.xxhash64("doc_id", text, "lang", "source").alias("draw"))
+    slim = space.keep(rows.drop("row"))
+    values = space.keep(slim.groupBy("lang", "source", "length").count())
+    cells = values.drop("count")
     for column in ("lang", "source", "length"):
         cells = cells.join(_cells(space, values, column), column)
 
@@ -77,12 +79,14 @@ def hilbert_order(docs: DataFrame, shards: int = 16) -> DataFrame:
         return pd.Series(hilbert_index(np.stack([lang, source, length], axis=1)))
 
     cells = space.keep(cells.select("lang", "source", "length", curve("lang_cell", "source_cell", "length_cell").alias("curve")))
-    rows = rows.join(cells, ["lang", "source", "length"]).select("row", "size", "text_crc32", "curve")
-    ordered = in_order(space, rows, [F.col("curve"), F.col("text_crc32"), F.col("row.doc_id")])
+    slim = slim.join(cells, ["lang", "source", "length"]).select("size", "text_crc32", "curve", "draw")
+    ordered = in_order(space, slim, [F.col("curve"), F.col("text_crc32"), F.col("draw")])
     count = ordered.agg(F.count("*").alias("rows"))
     ordered = ordered.join(F.broadcast(count)).withColumn("shard", F.expr(f"int(place * {shards} div rows)"))
     start = F.expr(f"(shard * rows + {shards - 1}) div {shards}")
-    return ordered.select("row", "size", "text_crc32", "curve", "shard", (F.col("place") - start).alias("slot"))
+    keys = ["draw", "size", "text_crc32"]
+    places = ordered.select(*keys, "curve", "shard", (F.col("place") - start).alias("slot"))
+    return placed_rows(rows.select("row", *keys), places, keys).select("row", "size", "text_crc32", "curve", "shard", "slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:

@@ -100,3 +100,13 @@ def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], spread: Co
     dealt = rows.join(F.broadcast(heavy), keys, "left").withColumn("_part", F.coalesce(F.pmod(F.xxhash64(spread), "_parts"), F.lit(0))).drop("_parts")
     parts = F.when(F.col("copies") > most, F.ceil(F.col("copies") / most).cast("long")).otherwise(1)
     return dealt.join(table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))), [*keys, "_part"]).drop("_part")
+
+
+def placed_rows(rows: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """Join whole rows with a table of slim ones made from them, one to one.
+
+    Rows with equal ``keys`` are interchangeable and numbered on both sides, so
+    repeated rows get a place each.  Whole rows are shuffled once, by hash.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("_number", number).join(places.withColumn("_number", number), [*keys, "_number"]).drop("_number")
