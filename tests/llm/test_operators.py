@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickerlake.llm import fingerprints, licenses, line_templates, mixing, near_duplicates, packing, personal_data, quality, sharding, token_counts
+from tickerlake.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node int, _id int, place string, size int"
 
@@ -244,6 +246,36 @@ def test_full_license_texts_and_headers_are_found(spark):
     assert {"MIT text", "BSD-2-Clause text", "BSD-3-Clause text", "ISC text", "MPL-2.0 text", "LGPL-3.0 header", "AGPL-3.0 header"} <= set(names)
 
 
+def test_license_words_in_another_order_are_no_notice_and_take_little_time():
+    templates = {n: re.findall("[a-z0-9]+", t.lower()) for n, t in licenses.stored_texts().items()}
+    name = max(templates, key=lambda n: len(templates[n]))
+    mixed, half = list(templates[name]), len(templates[name]) // 2
+    random.Random(8).shuffle(mixed)
+    began = time.process_time()
+    assert licenses.find_notices(" ".join(mixed), templates) == []
+    assert licenses.find_notices(" ".join(templates[name][half:] + templates[name][:half]), {name: templates[name]}) == []
+    assert time.process_time() - began < 5
+    (found,) = licenses.find_notices(" ".join(mixed + templates[name]), {name: templates[name]})
+    assert found[3] == 1.0 and found[1] == len(" ".join(mixed)) + 1
+
+
+def test_sorted_rows_keep_every_column_and_repeated_rows(docs):
+    twice = docs.union(docs)
+    want = sorted(map(repr, twice.collect()))
+    shards, packed = sharding.hilbert_order(twice, shards=5), packing.pack(twice, buckets=3, batch_tokens=400)
+    for made, group in ((shards, ["shard"]), (packed, ["padded_length", "batch"])):
+        assert sorted(map(repr, made.select("row.*").collect())) == want
+        slots = made.groupBy(*group).agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).collect()
+        assert all(r["n"] == r["slots"] == r["last"] + 1 for r in slots)
+
+
+def test_cells_hold_similar_numbers_of_rows(spark):
+    """One length holds half of the rows, so its cell begins where the rows before it end."""
+    values = spark.createDataFrame([(i, 1000 if i == 40 else 10) for i in range(100)], "length int, count long")
+    cells = {r["length"]: r["length_cell"] for r in sharding._cells(Workspace(spark, "cells"), values, "length").collect()}
+    assert cells == {i: (10 * i + (990 if i > 40 else 0)) * 32 // 1990 for i in range(100)}
+
+
 def test_mix_meets_targets(docs, spark):
     rows = [(i, " ".join(words(i, 1 + i % 40)), "abcd"[min(3, i % 9)]) for i in range(400)]
     plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4)

@@ -88,24 +88,30 @@ def _core(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return pairs[slice(*best)]
 
 
-def _passage(words: list[str], template: list[str], least: int, start: int, after: int) -> list[tuple[int, int]]:
-    """Aligned positions of a notice that begins near ``start`` and after the word ``after``; empty if too few words agree."""
+def _passage(words: list[str], template: list[str], least: int, start: int, after: int) -> tuple[list[tuple[int, int]], int]:
+    """Aligned positions of a notice that begins near ``start`` and after the word ``after``; empty if too few words agree.
+
+    Also tells how many words agree in the widest surroundings examined.
+    """
     best: list[tuple[int, int]] = []
+    agreed = 0
     for slack in (0, 2, len(template) // 2 + 2):
         low, high = max(after + 1, start - slack), start + len(template) + slack
         part = words[low:high] if high > low else []
-        if (Counter(part) & Counter(template)).total() < least:
+        agreed = (Counter(part) & Counter(template)).total()
+        if agreed < least:
             continue
         pairs = aligned(part, template)
+        agreed = len(pairs)
         core = _core(pairs)
         pairs = core if len(core) >= least else pairs
         if len(pairs) >= max(least, len(best) + 1) and pairs[-1][0] - pairs[0][0] < 1.5 * len(template):
             best = [(low + i, j) for i, j in pairs]
         if len(best) == len(template):
-            return best
+            return best, agreed
     # A repeated word may have given a wrong start, which cuts off an end of the notice: most pairs tell the right one.
     right = Counter(i - j for i, j in best).most_common(1)[0][0] if best else start
-    return right != start and _passage(words, template, len(best) + 1, right, after) or best
+    return right != start and _passage(words, template, len(best) + 1, right, after)[0] or best, agreed
 
 
 def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str, int, int, float]]:
@@ -114,7 +120,9 @@ def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str,
     Start and end are in code points.  Of overlapping passages, the one with
     more aligned and fewer other words stays.  A notice may lack some words of
     its template; places are sought by one word more than that, the rarest in
-    the text, so that at least one of them stands in every notice.
+    the text, so that at least one of them stands in every notice.  A start
+    one word further on adds one agreeing word at most, so after a place that
+    lacks many, the next ones are passed over for half as many words.
     """
     lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     words = _WORD.findall(lowered)
@@ -129,9 +137,12 @@ def find_notices(text: str, templates: dict[str, list[str]]) -> list[tuple[str,
             for i, w in enumerate(words):
                 where.setdefault(w, []).append(i)
         rarest = sorted(range(len(template)), key=lambda j: len(where.get(template[j], ())))[:len(template) - least + 1]
-        seen = -1
+        seen, hopeless = -1, -len(template)
         for start in sorted({i - j for j in rarest for i in where.get(template[j], ())}):
-            pairs = _passage(words, template, least, start, seen)
+            if start < hopeless:
+                continue
+            pairs, agreed = _passage(words, template, least, start, seen)
+            hopeless = start + (least - agreed) // 2
             if pairs:
                 first, seen = pairs[0][0], pairs[-1][0]
                 between = seen + 1 - first - len(pairs)
