@@ -61,7 +61,7 @@ def pack(docs: DataFrame, length: F.Column | None = None, buckets: int = BUCKETS
         length = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]++"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(length.cast("long"), F.lit(0)).alias("length"),
                        F.xxhash64("doc_id", "text").alias("draw"))
-    ordered = in_order(space, rows.drop("row"), [F.col("length"), F.col("draw")])
+    ordered = in_order(space, space.keep(rows.drop("row")), [F.col("length"), F.col("draw")])
     cells = ordered.groupBy(_cell(F.col("length")).alias("top")).agg(
         F.count("*").alias("n"), F.min("place").alias("first")).orderBy("top").collect()
     tops = np.array([c["top"] for c in cells], dtype=np.int64)
