@@ -110,6 +110,14 @@ def test_token_counts_follow_the_best_segmentation():
     assert counter.count("") == 0 and counter.count("é") == 3
 
 
+def test_token_counts_of_odd_rows(docs):
+    pieces = [("▁", -2.0), ("a", -3.0), ("b", -3.0), ("o", -3.5), ("▁one", -4.0)]
+    counter, twice = token_counts.PieceCounter(pieces), docs.union(docs)
+    got = sorted((repr(r["doc_id"]), r["n_tokens"]) for r in token_counts.count_tokens(twice, pieces).collect())
+    assert got == sorted((repr(r["doc_id"]), counter.count(r["text"] or "")) for r in twice.collect())
+    assert token_counts.count_tokens(docs.limit(0), pieces).count() == 0
+
+
 def test_anchors_tell_where_long_texts_match(spark):
     shared, a, b = words(906, 300), words(907, 9000), words(908, 9000)
     docs = spark.createDataFrame([(0, " ".join(a[:4000] + shared + a[4000:])), (1, " ".join(b[:700] + shared + b[700:]))], "doc_id long, text string")
