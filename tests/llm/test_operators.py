@@ -94,6 +94,21 @@ def test_rare_private_data_is_found_among_many_dates(spark):
     assert got == {text: [span] for text, span in private.items()}
 
 
+def test_trees_for_private_data_learn_from_every_proposal(spark, monkeypatch):
+    """All numbers are made up for the test."""
+    learnt = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learnt.append(rows.agg(F.sum("weight") if "weight" in rows.columns else F.count("*")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    rows = [(i, f"tel 0{i:09}" if i % 2 else f"on 2020-{i % 12 + 1:02}-{i % 28 + 1:02}") for i in range(40_000)]
+    personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(learnt) == 1 and abs(learnt[0] - 30_000) < 600  # a quarter is held out
+
+
 def test_token_counts_follow_the_best_segmentation():
     pieces = [("▁", -2.0), ("a", -3.0), ("b", -3.0), ("ab", -4.0), ("▁ab", -6.0), ("abb", -7.0), ("bb", -4.5)]
     counter = token_counts.PieceCounter(pieces)

@@ -6,6 +6,8 @@ them by format and context, and a threshold calibrated on held-out candidates
 selects those to redact.  Everything runs as DataFrame expressions.
 """
 
+import math
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,7 +30,6 @@ PROPOSALS = {
     "number": r"(?<![A-Za-z0-9])[(]?[0-9](?:[\x20()./-]{0,2}[0-9]){7,}+",
 }
 CONTEXT_CHARS = 24
-TRAINING_ROWS = 20_000
 LEAST_PRECISION = 0.95
 _DIGITS = r"[^0-9]"
 #: What stands before a secret, and before a telephone, identity or account number.
@@ -93,32 +94,35 @@ def _label() -> Column:
 def _selected(space: Workspace, proposed: DataFrame) -> DataFrame:
     """The proposals that are certain, and those that the trees find private at a threshold that was precise enough on held-out ones.
 
-    The sample holds as many of each label as there are, up to half its size;
-    held-out ones weigh as much as the proposals that they stand for.
+    Three quarters of all proposals fit the trees and the others set the
+    threshold.  Proposals of equal format, context and label are one row that
+    weighs as much as there are of them; both labels weigh the same in the fit,
+    however rare one is.
     """
     features = _features()
     names = list(features)
-    made = VectorAssembler(inputCols=names, outputCol="features").transform(
-        proposed.select("*", *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items())))
-    made = space.keep(made.withColumn("draw", F.xxhash64("id", "start", "kind")).withColumn("label", _label()).drop(*names))
-    halves = [made.where(F.col("label") == label).orderBy("draw").limit(TRAINING_ROWS // 2) for label in (0, 1)]
-    sample = space.keep(halves[0].union(halves[1]))
-    fitting, held = sample.where("draw % 4 <> 0"), sample.where("draw % 4 = 0")
-    if fitting.select("label").distinct().count() < 2:
+    made = space.keep(proposed.select("*", _label().alias("label"), F.xxhash64("id", "start", "kind").alias("draw"),
+                                      *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items())))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    cases = assembler.transform(space.keep(made.groupBy("label", *names).agg(
+        F.count_if(F.col("draw") % 4 != 0).alias("fitting"), F.count_if(F.col("draw") % 4 == 0).alias("held"))))
+    labels = {r["label"]: r["n"] for r in cases.where("fitting > 0").groupBy("label").agg(F.sum("fitting").alias("n")).collect()}
+    if len(labels) < 2:
         return made.where("label = 1")
-    weights = made.groupBy("label").agg(F.count("*").alias("all")).join(held.groupBy("label").agg(F.count("*").alias("drawn")), "label")
-    held = held.join(F.broadcast(weights.select("label", (F.col("all") / F.col("drawn")).alias("weight"))), "label")
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=5).fit(fitting)
+    share = F.when(F.col("label") == 1, sum(labels.values()) / 2 / labels[1.0]).otherwise(sum(labels.values()) / 2 / labels[0.0])
+    fitting = cases.where("fitting > 0").withColumn("weight", F.col("fitting") * share)
+    # With this many bins the trees look for their splits in all rows, not in some.
+    bins = max(32, math.isqrt(fitting.count()) + 1)
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=5, maxBins=bins, weightCol="weight").fit(fitting)
     score = F.round(vector_to_array("probability")[1], 2)
-    levels = model.transform(held).groupBy(score.alias("score")).agg(
-        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")).orderBy(
-        F.desc("score")).collect()
+    levels = model.transform(cases.where("held > 0")).groupBy(score.alias("score")).agg(
+        F.sum("held").alias("n"), F.sum(F.col("label") * F.col("held")).alias("right")).orderBy(F.desc("score")).collect()
     threshold, n, right = 1.01, 0.0, 0.0
     for level in levels:
         n, right = n + level["n"], right + level["right"]
         if right >= LEAST_PRECISION * n:
             threshold = level["score"]
-    return model.transform(made).where((score >= threshold) | (F.col("label") == 1))
+    return model.transform(assembler.transform(made)).where((score >= threshold) | (F.col("label") == 1))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -127,8 +131,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base`` has the matches of the exact rules, ``spans`` also the selected
     proposals that no base span covers.  Offsets count code points; the end is
     exclusive.  Both are null where nothing was found, as in a null or empty text.  Repeated rows get the same
-    spans.  The trees are fitted on at most TRAINING_ROWS proposals, labelled
-    by rules that are certain; what those rules find is always selected.
+    spans.  The trees are fitted on the proposals themselves, labelled by rules
+    that are certain; what those rules find is always selected.
     """
     space = Workspace(docs.sparkSession, "personal-data")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
