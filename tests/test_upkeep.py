@@ -1,6 +1,10 @@
 """Jobs that continue on stored tables: day-by-day catch-up, streaming from Bronze, compaction of what needs it."""
 
 import datetime as dt
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import m, market_rows, silver_rows
 from tests.test_storage import digest
@@ -40,6 +44,46 @@ def test_catch_up_continues_after_the_last_finished_day(spark, scratch, monkeypa
     assert digest(lake.silver("silver_prices")) == before and ledger() == rows
 
 
+def test_days_caught_up_together_store_what_upserts_one_by_one_store(spark, scratch):
+    random = Random(5)
+    days = [D(2026, 4, d) for d in range(1, 9)]
+    rows = [m(n, random.randrange(4), random.choice("abcdef"), float(n), random.choice(days[:3]), random.choice(days)) for n in range(150)]
+    held = [dict(symbol=s, price_date=days[0], close_price=0.0, source_system="market_api", batch_seq=2) for s in "ABZ"]
+    feed, lakes = market_rows(spark, rows), [Lakehouse(f"{scratch}/{name}") for name in ("together", "single", "stopped")]
+    paths = [lake.silver("silver_prices") for lake in lakes]
+    for path in paths:
+        silver_store.initialize(spark, silver_rows(spark, held), path, silver.MARKET)
+    size, expected, after = 3, [], {}
+    for day in days:
+        batch, _ = silver.market_batch(feed.where(F.col("ingestion_date") == F.lit(day)), NOW)
+        changed = silver_store.upsert(spark, batch, paths[1], silver.MARKET, lakes[1].staging("day"))
+        size += changed.inserted_keys
+        expected.append((day, changed.inserted_keys, changed.replaced_keys, size))
+        after[day] = prices(spark, lakes[1])
+    seen, writes, record, merge = {}, [], catch_up._record, silver_store._merge
+
+    def look(spark, lake, row):
+        seen[row[1]] = prices(spark, lake)
+        record(spark, lake, row)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(catch_up, "_record", look)
+        patch.setattr(silver_store, "_merge", lambda *args: writes.append(1) or merge(*args))
+        catch_up.catch_up(spark, lakes[0], catch_up.FEEDS[0], feed, NOW)
+    assert {d: seen[d] for d in days} == after
+    assert len(writes) == 1  # the files of the table are rewritten once, not once a day
+    with pytest.MonkeyPatch.context() as patch:  # the fifth day enters the table, then the run stops before it is recorded
+        patch.setattr(catch_up, "_record", lambda *args: record(*args) if args[2][1] != days[4] else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            catch_up.catch_up(spark, lakes[2], catch_up.FEEDS[0], feed, NOW)
+    assert prices(spark, lakes[2]) == after[days[4]]
+    catch_up.catch_up(spark, lakes[2], catch_up.FEEDS[0], feed, NOW)
+    for lake in (lakes[0], lakes[2]):
+        ledger = catch_up.finished_days(spark, lake, "market_data").where("ingestion_date IS NOT NULL")
+        assert sorted(map(tuple, ledger.select("ingestion_date", "inserted_keys", "replaced_keys", "stored_rows").collect())) == expected
+        assert prices(spark, lake) == after[days[-1]]
+
+
 def test_silver_is_the_same_from_a_batch_and_a_stream_of_bronze(spark, scratch):
     rows = [m(1, 1, " a.b", 1.0, None, D(2026, 4, 1)), m(2, 2, "a-b", 2.0, D(2026, 4, 21), D(2026, 4, 2), venue="V"), m(3, 2, "", 3.0, ingest=D(2026, 4, 2)),
             m(4, 2, "c", 4.0, None, D(2026, 4, 2), extracted_at=None)]
