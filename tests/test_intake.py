@@ -8,6 +8,7 @@ import pytest
 
 from tickerlake import schemas
 from tickerlake.plans import lakehouse_jobs
+from tickerlake.sources.extract_lines import read_extract_lines
 from tickerlake.sources.lakehouse import Lakehouse
 
 HEADER = "ticker,company_name,sector,is_active,primary_exchange,asset_class,country_code,currency_code,listing_status,security_type,issuer_category,region,industry_group"
@@ -39,6 +40,19 @@ def test_malformed_lines_are_kept_whole_and_sound_ones_typed(spark, scratch):
     assert sorted(r["payload"] for r in spark.read.json(lake.quarantine("market_lines")).collect()) == sorted(broken)
 
 
+def test_white_space_around_a_line_is_no_fault(spark, scratch):
+    text = '{"arrival_seq": 1, "symbol": "A"}'
+    sound = [text, f" \t{text}", f"{text}  ", f"{text}\u2028", "{}"]
+    broken = ["{", "}", "", "  ", text[:-1], text[1:], f"{text},", f"\u00a0{text}", f"[{text}]", f"{{{text}}}"]
+    write(f"{scratch}/in/ingestion_date=2026-04-21/part.txt", "\n".join(sound + broken) + "\n")
+    rows = read_extract_lines(spark, f"{scratch}/in", schemas.MARKET_FEED)
+    assert sorted(r["payload"] for r in rows.where("quarantine_reason IS NOT NULL").collect()) == sorted(broken)
+    assert [r["arrival_seq"] for r in rows.where("quarantine_reason IS NULL").collect()] == [1, 1, 1, 1, None]
+    # the braces are compared first; the pattern is left to lines that have white space around them
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("StartsWith(value") < plan.find("RLIKE(value")
+
+
 def universe(spark, scratch, text):
     return lakehouse_jobs.universe_csv_load(spark, write(f"{scratch}/universe.csv", text), Lakehouse(f"{scratch}/lake"))
 

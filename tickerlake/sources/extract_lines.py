@@ -24,7 +24,9 @@ def read_extract_lines(spark: SparkSession, path: str, schema: T.StructType, par
     parsed = F.from_json("value", T.StructType([*schema.fields, T.StructField(_BROKEN, T.StringType())]),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BROKEN})
     rows = lines.select("value", partition_column, parsed.alias("record"))
-    whole = F.regexp_like("value", F.lit(r"(?s)^\s*\{.*\}\s*$"))
+    # only lines with white space around their braces need the costlier pattern
+    bare = F.startswith("value", F.lit("{")) & F.endswith("value", F.lit("}"))
+    whole = bare | F.regexp_like("value", F.lit(r"(?s)^\s*\{.*\}\s*$"))
     sound = F.coalesce(whole & F.col("record").isNotNull() & F.col(f"record.{_BROKEN}").isNull(), F.lit(False))
     columns = [F.when(sound, F.col(f"record.{f.name}")).alias(f.name) if f.name != partition_column else F.col(partition_column) for f in schema.fields]
     return rows.select(*columns, F.when(~sound, MALFORMED).alias("quarantine_reason"), F.when(~sound, F.col("value")).alias("payload"))
