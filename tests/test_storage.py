@@ -62,6 +62,18 @@ def test_bronze_append_scan_prunes_partitions(spark, scratch, capsys):
     assert bronze.scan(spark, path, bronze.BRONZE_MARKET).count() == 8
 
 
+def test_bronze_parses_each_extraction_time_once(spark):
+    times = ["2026-04-21T01:00:00.12+02:00", "2026-04-21T01:00:00Z", "2026-04-21", "2026-02-30T01:00:00Z", "", None]
+    day = D(2026, 4, 1)
+    shaped = bronze.shape_market(market_rows(spark, [m(i, 1, "x", day=d, extracted_at=t) for i, t in enumerate(times) for d in (None, day)]))
+    got = sorted({(r["arrival_seq"], r["extracted_at"], r["price_date"]) for r in shaped.collect()}, key=repr)
+    text = ["2026-04-20T23:00:00.120000+00:00", "2026-04-21T01:00:00+00:00", None, None, None, None]
+    default = [D(2026, 4, 20), D(2026, 4, 21), None, None, None, None]
+    assert got == sorted([(i, text[i], d) for i in range(6) for d in (default[i], day)], key=repr)
+    for frame in (shaped, bronze.shape_filings(spark.createDataFrame([], schemas.FILING_FEED))):
+        assert frame._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
+
+
 def test_compaction_file_sizes(spark, scratch):
     rows = [dict(symbol=f"S{i}", price_date=D(2026, 4, 1 + i % 3), close_price=float(i), trade_volume=i,
                  source_system="market_api", extracted_at="t", processing_timestamp="p", batch_seq=1) for i in range(230)]
